@@ -16,6 +16,8 @@ from crashlens.functions.text import (
     zip5,
 )
 from crashlens.functions.time import (
+    as_instant,
+    as_wall_clock,
     hour_of_day,
     iso_weekday,
     minutes_between,
@@ -24,6 +26,8 @@ from crashlens.functions.time import (
 )
 
 __all__ = [
+    "as_instant",
+    "as_wall_clock",
     "classify",
     "day_night",
     "field_at",

@@ -51,10 +51,47 @@ def year_month(ts) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
+_DAY_MICROS = 86_400_000_000
+
+
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-free wall-clock time.
+
+    Built from the date and the time-of-day fields, which no time zone
+    touches, so a time written inside a daylight-saving gap keeps its value.
+    """
+    c = _col(ts)
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        F.unix_date(F.to_date(c)).cast("long") * F.lit(_DAY_MICROS)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
 def minutes_between(start, end) -> Column:
     """Wall-clock minutes from ``start`` to ``end`` as a double, microsecond exact.
 
     Both sides are zone-free, so a daylight-saving change between them does
     not add or remove an hour.
     """
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    return (wall_micros(end) - wall_micros(start)) / F.lit(60_000_000.0)
+
+
+def as_instant(ts) -> Column:
+    """A zone-free wall-clock time as a ``timestamp`` instant, reading the wall clock as UTC.
+
+    Event-time watermarks need ``timestamp``; this conversion never applies
+    the session time zone, so no time moves across a daylight-saving change.
+    """
+    return F.timestamp_micros(wall_micros(ts))
+
+
+def as_wall_clock(instant) -> Column:
+    """Inverse of ``as_instant``: a ``timestamp`` instant back to zone-free wall-clock time."""
+    micros = F.unix_micros(_col(instant))
+    days = F.floor(micros / F.lit(_DAY_MICROS)).cast("long")
+    rest = micros - days * F.lit(_DAY_MICROS)
+    midnight = F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(secs=(rest / F.lit(1_000_000)).cast("decimal(18,6)"))
