@@ -258,15 +258,22 @@ def quarantine_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def start_archive(feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
+def start_archive(
+    feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, spread: int = 4
+):
     """Append accepted messages to a Parquet table partitioned by event_date.
 
     The file sink commits each micro-batch's files in its own log together
     with the checkpointed offsets, so readers of ``table_dir`` see every
-    message exactly once even across a stop and restart.
+    message exactly once even across a stop and restart. Rows are shuffled
+    by event date plus a ``spread``-way hash of their position, so each date
+    folder gets at most ``spread`` files per micro-batch, the folders are
+    written in parallel and a date holding a third of all messages is
+    written by ``spread`` tasks.
     """
+    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread))
     return start_query(
-        archive_stream(feed),
+        archive_stream(feed).repartition(F.col("event_date"), salt),
         checkpoint,
         "append",
         Sink("parquet", {"path": table_dir}, ("event_date",)),
