@@ -87,6 +87,15 @@ def share_within(
     )
 
 
+def attach_totals(counts: DataFrame, totals: DataFrame, key) -> DataFrame:
+    """Inner equi-join of per-pair counts to per-group totals; a NULL key matches nothing.
+
+    ``share_within`` computes the same totals with a window over one scan;
+    this join form suits totals that come from another source.
+    """
+    return counts.join(totals, on=_keys(key), how="inner")
+
+
 def top_k_per_group(
     df: DataFrame,
     group,

@@ -2,9 +2,12 @@
 
 Profiling, de-duplication and zero fill, missing-value reports, validation
 rules with a quarantine, ID revision analysis and the partitioned columnar
-store. Whole-row comparisons (NULL equals NULL, NaN equals NaN) run as one
-``groupBy`` over all columns, so identical copies collapse inside each task
-before the shuffle: a row repeated a million times costs one row per task.
+store. Whole-row comparisons treat NULL as equal to NULL and NaN as equal
+to NaN. Jobs that only count key each row by a SHA-256 digest of its
+content, so their shuffles carry 32 bytes per distinct row; jobs that return
+rows group on the columns themselves. Either way identical copies collapse
+inside each task before the shuffle, so a row repeated a million times costs
+one row per task.
 """
 
 from __future__ import annotations
@@ -14,11 +17,15 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import is_missing, wall_clock
 from crashlens.operators import (
+    bit_set,
     count_by,
     deduplicate,
+    distinct_rows,
     fill_missing,
+    flag_mask,
     missing_counts,
     row_copies,
+    row_digest,
     top_k_counts,
 )
 from crashlens.plans.sql import wall_clock_sql
@@ -31,16 +38,18 @@ from crashlens.sources.tables import read_accidents
 def profile_of(accidents: DataFrame) -> DataFrame:
     """``(metric, column_name, value)``: rows, surplus duplicates, then missing values per column.
 
-    Missing values are counted over the distinct rows. One aggregate over the
-    distinct rows (with their copy counts) yields every figure.
+    Missing values are counted over the distinct rows. Rows are keyed by a
+    digest and carry only a bitmask of their missing columns through the
+    shuffle; one aggregate over the distinct rows yields every figure.
     """
     types = {f.name: f.dataType for f in accidents.schema.fields}
-    copies = row_copies(accidents, "_copies")
-    cols = [c for c in accidents.columns]
-    figures = copies.agg(
+    cols = list(accidents.columns)
+    mask = flag_mask([is_missing(c, types[c]) for c in cols])
+    distinct = distinct_rows(accidents, {"_missing": mask})
+    figures = distinct.agg(
         F.sum("_copies").cast("bigint").alias("_rows"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("_duplicates"),
-        *[F.count_if(is_missing(c, types[c])).alias(c) for c in cols],
+        *[F.count_if(bit_set(F.col("_missing"), i)).alias(c) for i, c in enumerate(cols)],
     )
     stacked = figures.unpivot([], ["_rows", "_duplicates", *cols], "column_name", "value")
     metric = (
@@ -121,8 +130,13 @@ def observed_severity_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def id_versions(accidents: DataFrame) -> DataFrame:
-    """Per ID: distinct row contents (versions) and rows (copies)."""
-    return row_copies(accidents, "_copies").groupBy("ID").agg(
+    """Per ID: distinct row contents (versions) and rows (copies).
+
+    Rows are keyed by (ID, row digest), so only IDs and digests are shuffled.
+    """
+    keyed = accidents.select("ID", row_digest(accidents).alias("_digest"))
+    per_version = keyed.groupBy("ID", "_digest").agg(F.count(F.lit(1)).alias("_copies"))
+    return per_version.groupBy("ID").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("_copies").cast("bigint").alias("copies")
     )
 
@@ -175,9 +189,19 @@ def accident_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_state_of(read_accidents(spark, tables_dir))
 
 
+def top_cities_deduplicated_of(accidents: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` cities with most distinct whole rows.
+
+    Distinct rows are found by (City, row digest), so the shuffle carries a
+    city and a digest per distinct row, not the row.
+    """
+    keyed = accidents.select("City", row_digest(accidents).alias("_digest"))
+    return top_k_counts(keyed.distinct().select("City"), "City", k)
+
+
 def top_cities_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 cities with most accidents after whole-row repeats are removed."""
-    return top_k_counts(deduplicate(read_accidents(spark, tables_dir)).select("City"), "City", 20)
+    return top_cities_deduplicated_of(read_accidents(spark, tables_dir))
 
 
 # -- validation -------------------------------------------------------------
@@ -211,15 +235,15 @@ RULE_NAMES = [
 def validation_counts_of(accidents: DataFrame) -> DataFrame:
     """Rows failing each rule, including surplus whole-row copies; every rule listed.
 
-    Rules depend only on row content, so they are evaluated once per distinct
-    row and weighted by its copies; the duplicate count falls out of the same
-    aggregate.
+    Rules depend only on row content, so each distinct row (keyed by its
+    digest) carries a bitmask of the rules it fails and its copy count; the
+    duplicate count falls out of the same aggregate.
     """
     rules = validation_rules(accidents)
-    copies = row_copies(accidents, "_copies")
-    figures = copies.agg(
-        *[F.sum(F.when(cond, F.col("_copies")).otherwise(F.lit(0))).cast("bigint").alias(name)
-          for name, cond in rules.items()],
+    distinct = distinct_rows(accidents, {"_failed": flag_mask(list(rules.values()))})
+    figures = distinct.agg(
+        *[F.sum(F.when(bit_set(F.col("_failed"), i), F.col("_copies")).otherwise(F.lit(0))).cast("bigint").alias(name)
+          for i, name in enumerate(rules)],
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("duplicate_row"),
     )
     return figures.unpivot([], RULE_NAMES, "rule", "rows").select(

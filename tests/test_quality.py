@@ -63,3 +63,21 @@ def test_validation_failures_carry_rule_names(spark, odd_dir):
     exploded = failures.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count().collect()
     for row in exploded:
         assert counts[row.rule] == row["count"]
+
+
+def test_row_digest_equality_rules(spark):
+    from crashlens.operators import row_digest
+
+    rows = [
+        ("a", None, 0.0),
+        ("a", None, -0.0),  # equal to the row above: -0.0 groups with 0.0
+        (None, "a", 0.0),  # NULL in another column: a different row
+        ("a", "null", 0.0),  # the text null is not NULL
+        ("a", None, float("nan")),
+        ("a", None, float("nan")),  # NaN equals NaN
+    ]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    digests = [r.d for r in df.select(row_digest(df).alias("d")).collect()]
+    assert digests[0] == digests[1]
+    assert digests[4] == digests[5]
+    assert len({digests[0], digests[2], digests[3], digests[4]}) == 4
