@@ -26,7 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import breakdowns, estimates, exports, feed, models, quality, reports, trends
+from crashlens.plans import breakdowns, estimates, exports, feed, models, quality, reports, safety, trends
 from crashlens.session import build_session, new_checkpoint
 from crashlens.sources.sinks import publish_events, write_csv, write_jdbc, write_partitioned
 from crashlens.sources.tables import read_accidents, read_csv_lines, stream_feed
@@ -37,7 +37,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 # Every job: name -> (spark, tables_dir) function.
 JOBS: dict[str, Job] = {
     fn.__name__: fn
-    for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models)
+    for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, safety)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__
