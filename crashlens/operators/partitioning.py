@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A Parquet file is split by row group, so a small table or one written as
+    a single large row group is read by very few tasks; work that costs much
+    per row (regular-expression parsing, iterative model training) would then
+    keep most cores idle. Such input is shuffled round-robin into one
+    partition per core. Input that already has enough partitions, as any
+    large table does, is returned unchanged and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

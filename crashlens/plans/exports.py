@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import field_at
-from crashlens.operators import count_by, share_of_total
+from crashlens.operators import count_by, share_of_total, spread_across_cores
 from crashlens.plans.sql import wall_clock_sql
 from crashlens.sources.export_lines import (
     DATA,
@@ -20,6 +20,7 @@ from crashlens.sources.export_lines import (
     MALFORMED,
     MISSING_TOKENS,
     classify_lines,
+    field_value,
     stripped,
     typed_rows,
 )
@@ -29,12 +30,12 @@ from crashlens.sources.tables import read_csv_lines
 
 def parse_export(lines: DataFrame) -> DataFrame:
     """Typed accident rows of every data line, repeated lines included."""
-    return typed_rows(classify_lines(lines))
+    return typed_rows(classify_lines(spread_across_cores(lines)))
 
 
 def malformed_lines_of(lines: DataFrame) -> DataFrame:
     """Lines that are neither header nor empty and do not split into twelve fields."""
-    classified = classify_lines(lines)
+    classified = classify_lines(spread_across_cores(lines))
     return classified.where(F.col("kind") == F.lit(MALFORMED)).select(
         "file_name", "line_no", "line", F.col("field_count").cast("int").alias("fields")
     )
@@ -70,12 +71,10 @@ def file_profile_of(lines: DataFrame) -> DataFrame:
 
 def null_token_audit_of(lines: DataFrame) -> DataFrame:
     """How often each missing-value token appears in each column of the data lines."""
-    data = classify_lines(lines).where(F.col("kind") == F.lit(DATA))
-    cells = data.select(F.posexplode("fields").alias("pos", "token"))
-    names = F.array(*[F.lit(c) for c in EXPORT_COLUMNS])
-    tokens = cells.where(F.col("token").isin(*MISSING_TOKENS)).select(
-        F.element_at(names, F.col("pos") + 1).alias("column_name"), "token"
-    )
+    data = classify_lines(spread_across_cores(lines)).where(F.col("kind") == F.lit(DATA))
+    values = data.select(*[field_value(i).alias(name) for i, name in enumerate(EXPORT_COLUMNS)])
+    cells = values.unpivot([], EXPORT_COLUMNS, "column_name", "token")
+    tokens = cells.where(F.col("token").isin(*MISSING_TOKENS))
     return count_by(tokens, ["column_name", "token"])
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import day_night, hour_of_day, iso_weekday, wall_clock
+from crashlens.operators import spread_across_cores
 from crashlens.sources.schemas import ROAD_FEATURES
 from crashlens.sources.tables import read_accidents
 
@@ -35,17 +36,6 @@ WEATHER_MEASURES = [
 ]
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """Give iterative training at least one partition per core.
-
-    Estimators pass over their (cached) input once per iteration, so a table
-    stored in a few large files would keep most cores idle. Tables that
-    already have enough partitions are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def held_out(id_col: str = "ID", percent: int = 20) -> Column:
     """True for the ``percent`` share of rows held out for evaluation, by a hash of the ID."""
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(100)) < F.lit(percent)
@@ -67,7 +57,7 @@ def hotspot_clusters_of(accidents: DataFrame, k: int = 12, seed: int = 7, max_it
         & ~F.isnan("Start_Lat") & ~F.isnan("Start_Lng"),
     )
     assembler = VectorAssembler(inputCols=["Start_Lat", "Start_Lng"], outputCol="_loc")
-    points = assembler.transform(spread_for_training(located.where("_ok")))
+    points = assembler.transform(spread_across_cores(located.where("_ok")))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_loc", predictionCol="cluster").fit(points)
     assigned = model.transform(points).drop("_loc").unionByName(
         located.where(~F.col("_ok")).withColumn("cluster", F.lit(None).cast("int"))
@@ -156,7 +146,7 @@ def train_severity_classifier(accidents: DataFrame, max_iter: int = 25):
     feats = severity_features(accidents).where(F.col("Severity").isNotNull()).withColumn(
         "label", F.col("Severity").cast("double")
     )
-    train = spread_for_training(_class_weights(feats.where(~held_out()), "label"))
+    train = spread_across_cores(_class_weights(feats.where(~held_out()), "label"))
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter, family="multinomial"
     )
@@ -198,7 +188,7 @@ def train_severe_risk(accidents: DataFrame, max_iter: int = 25):
     feats = severity_features(accidents).where(F.col("Severity").isNotNull()).withColumn(
         "label", F.when(F.col("Severity").isin(3, 4), 1.0).otherwise(0.0)
     )
-    train = spread_for_training(_class_weights(feats.where(~held_out()), "label"))
+    train = spread_across_cores(_class_weights(feats.where(~held_out()), "label"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter)
     return Pipeline(stages=[*_feature_stages(), lr]).fit(train)
 

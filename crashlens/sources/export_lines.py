@@ -50,11 +50,18 @@ FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+)'
 
 HEADER, EMPTY, MALFORMED, DATA = "header", "empty", "malformed", "data"
 
+# The byte-order mark some export files start with.
+BOM = "\ufeff"
+
 
 def stripped(line: Column) -> Column:
-    """The line without one trailing carriage return and one leading U+FEFF."""
-    no_cr = F.regexp_replace(line, r"\r\z", "")
-    return F.regexp_replace(no_cr, "^﻿", "")
+    """The line without one trailing carriage return and one leading U+FEFF.
+
+    Uses prefix and suffix tests rather than regular expressions, so a long
+    line is not scanned character by character.
+    """
+    no_cr = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - F.lit(1))).otherwise(line)
+    return F.when(no_cr.startswith(BOM), F.substring(no_cr, F.lit(2), F.length(no_cr))).otherwise(no_cr)
 
 
 def open_quote(text: Column) -> Column:
@@ -75,31 +82,48 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``text`` (stripped line), ``kind`` and ``fields`` (unquoted field values).
+def field_count(text: Column) -> Column:
+    """Number of fields of a line with balanced quotes: commas outside quoted segments, plus one.
 
-    ``fields`` is NULL for header and empty lines and when a quote stays
-    open; ``field_count`` is the number of fields found (NULL in the same
-    cases).
+    Removing quoted segments pairwise leaves exactly the separating commas,
+    so the count needs no field extraction.
     """
-    text = stripped(F.col(line_col))
-    with_text = lines.withColumn("text", text)
+    unquoted = F.regexp_replace(text, r'"[^"]*+"', "")
+    commas = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit("")))
+    return commas + F.lit(1)
+
+
+def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``text`` (stripped line), ``kind``, ``field_count`` and ``raw_fields``.
+
+    ``kind`` and ``field_count`` are cheap to compute, so filters on them
+    (which Spark may push down to the scan) do not repeat the field split.
+    ``field_count`` is NULL for header and empty lines and when a quote stays
+    open. ``raw_fields`` holds the fields of data lines as written (quotes
+    still on; see ``field_value``) and is NULL for every other kind. Fields
+    are unquoted one position at a time rather than with a higher-order
+    function, so the whole projection stays in generated code.
+    """
+    with_text = lines.withColumn("text", stripped(F.col(line_col)))
     t = F.col("text")
     is_header = t == F.lit(EXPORT_HEADER)
     is_empty = t == F.lit("")
     splittable = ~is_header & ~is_empty & ~open_quote(t)
-    raw = F.when(splittable, raw_fields(t))
-    out = with_text.withColumn("fields", F.transform(raw, unquote))
-    n = F.size("fields")
+    counted = with_text.withColumn("field_count", F.when(splittable, field_count(t)))
+    n = F.col("field_count")
     kind = (
         F.when(is_header, F.lit(HEADER))
         .when(is_empty, F.lit(EMPTY))
-        .when(F.col("fields").isNull() | (n != F.lit(len(EXPORT_COLUMNS))), F.lit(MALFORMED))
+        .when(n.isNull() | (n != F.lit(len(EXPORT_COLUMNS))), F.lit(MALFORMED))
         .otherwise(F.lit(DATA))
     )
-    return out.withColumn("kind", kind).withColumn(
-        "field_count", F.when(F.col("fields").isNotNull(), n)
-    )
+    classified = counted.withColumn("kind", kind)
+    return classified.withColumn("raw_fields", F.when(F.col("kind") == F.lit(DATA), raw_fields(t)))
+
+
+def field_value(i: int, raw: str = "raw_fields") -> Column:
+    """Unquoted value of field ``i`` (0-based) of a classified data line."""
+    return unquote(F.col(raw)[i])
 
 
 def missing_or(field: Column) -> Column:
@@ -110,7 +134,7 @@ def missing_or(field: Column) -> Column:
 def typed_rows(classified: DataFrame) -> DataFrame:
     """One typed accident row per data line, keyed by file_name and line_no."""
     data = classified.where(F.col("kind") == F.lit(DATA))
-    values = {name: missing_or(F.col("fields")[i]) for i, name in enumerate(EXPORT_COLUMNS)}
+    values = {name: missing_or(field_value(i)) for i, name in enumerate(EXPORT_COLUMNS)}
     typed = {
         **values,
         "Severity": whole_number(values["Severity"]),
