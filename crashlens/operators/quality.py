@@ -93,14 +93,17 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 
 
 def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``(column_name, missing)`` per column: NULL, or NaN in floating columns.
+    """``(column_name, missing, rows)`` per column: NULL, or NaN in floating columns.
 
-    All counts are taken by one aggregate over ``df`` and then unpivoted.
+    All counts and the row count are taken by one aggregate over ``df`` and
+    then unpivoted, so the table is scanned once.
     """
     cols = list(columns) if columns is not None else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    wide = df.agg(*[F.count_if(is_missing(c, types[c])).alias(c) for c in cols])
-    return wide.unpivot([], cols, "column_name", "missing")
+    wide = df.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(is_missing(c, types[c])).alias(c) for c in cols]
+    )
+    return wide.unpivot(["rows"], cols, "column_name", "missing").select("column_name", "missing", "rows")
 
 
 def fill_missing(df: DataFrame) -> DataFrame:

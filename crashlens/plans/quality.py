@@ -66,11 +66,10 @@ def profile_of(accidents: DataFrame) -> DataFrame:
 
 def missing_report_of(accidents: DataFrame) -> DataFrame:
     """Missing values (NULL, or NaN in floating columns) per column over all rows, with their share."""
-    total = accidents.agg(F.count(F.lit(1))).scalar()
     return missing_counts(accidents).select(
         "column_name",
         F.col("missing").cast("bigint").alias("missing"),
-        (F.col("missing") / total).cast("double").alias("share"),
+        (F.col("missing") / F.col("rows")).cast("double").alias("share"),
     )
 
 

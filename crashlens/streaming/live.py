@@ -118,7 +118,8 @@ def distinct_message_counts(feed: DataFrame, keys) -> DataFrame:
     are recognised however far apart they arrive.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    unique = accepted_events(feed).withColumn("_digest", F.sha2(F.col("value"), 256)).dropDuplicates(["_digest"])
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    unique = accepted_events(feed).withColumn("_digest", digest).dropDuplicates(["_digest"])
     return unique.groupBy(*keys).agg(F.count(F.lit(1)).alias("Count"))
 
 
