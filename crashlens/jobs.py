@@ -9,6 +9,7 @@ Examples::
     python -m crashlens.jobs clean_accidents --tables s3a://bucket/raw --output s3a://bucket/clean
 
     python -m crashlens.jobs live_severity_counts --tables s3a://bucket/raw --follow \\
+        --source-option kafka.bootstrap.servers=broker:9092 --source-option subscribe=accidents \\
         --sink-format kafka --sink-option kafka.bootstrap.servers=broker:9092 --sink-option topic=counts
 
 Connection settings always come from the caller: the password is read from
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import breakdowns, estimates, exports, feed, models, quality, reports, safety, trends
 from crashlens.session import build_session, new_checkpoint
+from crashlens.sources.readers import stream_topic
 from crashlens.sources.sinks import publish_events, write_csv, write_jdbc, write_partitioned
 from crashlens.sources.tables import read_accidents, read_csv_lines, stream_feed
 from crashlens.streaming import live
@@ -110,8 +112,16 @@ def _run_batch(spark: SparkSession, args) -> None:
 
 
 def _run_follow(spark: SparkSession, args) -> None:
-    """Keep a live job running on the stream until it is stopped."""
-    stream = stream_feed(spark, args.tables)
+    """Keep a live job running on the stream until it is stopped.
+
+    The stream is the event topic when ``--source-option`` is given (Kafka by
+    default: ``kafka.bootstrap.servers`` and ``subscribe``), otherwise new
+    files of the ``accident_feed`` table under ``--tables``.
+    """
+    if args.source_option:
+        stream = stream_topic(spark, _options(args.source_option), args.source_format)
+    else:
+        stream = stream_feed(spark, args.tables)
     checkpoint = args.checkpoint or new_checkpoint(spark, args.job)
     sink = live.Sink(args.sink_format, _options(args.sink_option))
     if args.job == "feed_archive":
@@ -152,6 +162,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--quarantine", help="folder for rejected rows, lines or messages")
     p.add_argument("--follow", action="store_true", help="keep a live job running on the stream")
     p.add_argument("--checkpoint", help="checkpoint folder of a live job (default: under spark.checkpoint.dir)")
+    p.add_argument("--source-format", default="kafka")
+    p.add_argument("--source-option", action="append", help="event topic option key=value")
     p.add_argument("--sink-format", default="noop")
     p.add_argument("--sink-option", action="append", help="sink or topic option key=value")
     p.add_argument("--topic", default="accidents")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.plans import reports as r
 from tests.compare import check_against_sql
