@@ -169,3 +169,20 @@ def test_publish_round_trip(spark, odd_dir):
         obj = json.loads(bytes(row.value).decode("utf-8"))
         assert set(obj) == {"City", "Severity", "Timestamp"}
         assert (obj["City"], obj["Severity"], obj["Timestamp"]) == (src.City, src.Severity, src.Start_Time)
+
+
+def test_dedup_counts_once_across_restart(spark, scratch):
+    # Made-up messages: a copy arrives in the second run, after a restart.
+    tables = tempfile.mkdtemp(prefix="dedup-", dir=scratch)
+    folder = os.path.join(tables, "accident_feed.parquet")
+    body = json.dumps({"City": "Alder", "Severity": 2, "Timestamp": "2021-03-01 07:15:00"}).encode()
+    other = json.dumps({"City": "Birch", "Severity": 3, "Timestamp": "2021-03-01 08:00:00"}).encode()
+    first = [(0, 0, None, bytearray(body)), (1, 0, None, bytearray(other))]
+    second = [(2, 0, None, bytearray(body)), (0, 1, None, bytearray(body)), (1, 1, None, bytearray(b"not json"))]
+    checkpoint = os.path.join(tables, "ck")
+    spark.createDataFrame(first, FEED_SCHEMA).write.parquet(folder)
+    live.run_to_end(live.distinct_message_counts(stream_feed(spark, tables), ["City", "Severity"]), checkpoint)
+    spark.createDataFrame(second, FEED_SCHEMA).write.mode("append").parquet(folder)
+    live.run_to_end(live.distinct_message_counts(stream_feed(spark, tables), ["City", "Severity"]), checkpoint)
+    state = live.read_state(spark, checkpoint).select("City", "Severity", F.col("count").alias("n"))
+    assert {(r.City, r.Severity): r.n for r in state.collect()} == {("Alder", 2): 1, ("Birch", 3): 1}
