@@ -8,12 +8,18 @@ from pyspark.sql import SparkSession
 
 # Settings a job session starts with unless the caller already set them.
 # Adaptive execution re-plans joins and coalesces small shuffle partitions at
-# run time and splits skewed join partitions.
+# run time and splits skewed join partitions. Live jobs keep their state in
+# RocksDB (off the JVM heap, spilling to local disk) and checkpoint only the
+# changes of each micro-batch, so state of millions of keys fits executors.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
