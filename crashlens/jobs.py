@@ -119,9 +119,12 @@ def _run_follow(spark: SparkSession, args) -> None:
     files of the ``accident_feed`` table under ``--tables``.
     """
     if args.source_option:
-        stream = stream_topic(spark, _options(args.source_option), args.source_format)
+        options = _options(args.source_option)
+        if args.max_per_trigger:
+            options.setdefault("maxOffsetsPerTrigger", str(args.max_per_trigger))
+        stream = stream_topic(spark, options, args.source_format)
     else:
-        stream = stream_feed(spark, args.tables)
+        stream = stream_feed(spark, args.tables, args.max_per_trigger)
     checkpoint = args.checkpoint or new_checkpoint(spark, args.job)
     sink = live.Sink(args.sink_format, _options(args.sink_option))
     if args.job == "feed_archive":
@@ -163,6 +166,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--follow", action="store_true", help="keep a live job running on the stream")
     p.add_argument("--checkpoint", help="checkpoint folder of a live job (default: under spark.checkpoint.dir)")
     p.add_argument("--source-format", default="kafka")
+    p.add_argument(
+        "--max-per-trigger",
+        type=int,
+        help="bound each micro-batch: topic offsets (Kafka) or new files (table folder)",
+    )
     p.add_argument("--source-option", action="append", help="event topic option key=value")
     p.add_argument("--sink-format", default="noop")
     p.add_argument("--sink-option", action="append", help="sink or topic option key=value")

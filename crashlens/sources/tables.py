@@ -43,21 +43,26 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Read table ``name`` as a file stream.
 
     A table stored as a folder is watched directly: every new part file is
     picked up by a later micro-batch. The file source cannot watch a single
     file, so a one-file table is watched through its parent folder with a
-    name filter.
+    name filter. ``max_files_per_trigger`` bounds each micro-batch, so a
+    first run over a large backlog proceeds in batches of bounded size.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def stream_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The captured event topic as a stream, in the topic's own columns."""
-    return stream_table(spark, tables_dir, FEED, FEED_SCHEMA)
+    return stream_table(spark, tables_dir, FEED, FEED_SCHEMA, max_files_per_trigger)
