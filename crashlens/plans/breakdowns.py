@@ -317,7 +317,7 @@ def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekday_hour_of(read_accidents(spark, tables_dir))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL stating each result ------------------------------------------------------
 
 _START = wall_clock_sql("Start_Time")
 _END = wall_clock_sql("End_Time")

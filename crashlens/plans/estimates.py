@@ -128,7 +128,7 @@ def stratified_sample_by_severity(spark: SparkSession, tables_dir: str) -> DataF
     return stratified_sample_of(read_accidents(spark, tables_dir))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL stating each result ------------------------------------------------------
 
 # The returned streets carry exact counts, so the exact ranking states the result.
 APPROX_TOP_STREETS_SQL = """

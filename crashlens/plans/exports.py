@@ -108,7 +108,7 @@ def csv_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_profile_of(read_csv_lines(spark, tables_dir))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL stating each result ------------------------------------------------------
 
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _NAMES_SQL = ", ".join(f"'{c}'" for c in EXPORT_COLUMNS)

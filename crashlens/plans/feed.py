@@ -125,7 +125,7 @@ def feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select("partition", "offset", "City", "Severity", "event_date")
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL stating each result ------------------------------------------------------
 
 # Decoding in SQL: a bare NaN value becomes JSON null, then a message is
 # accepted when it is a valid JSON object.

@@ -290,7 +290,7 @@ def accidents_partitioned_store(spark: SparkSession, tables_dir: str) -> DataFra
     return with_start_year(read_accidents(spark, tables_dir))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL stating each result ------------------------------------------------------
 
 _FLOATING = {f.name for f in ACCIDENT_SCHEMA.fields if f.dataType.typeName() in ("double", "float")}
 

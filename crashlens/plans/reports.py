@@ -174,7 +174,7 @@ def city_severity_matrix_by_row_sum(spark: SparkSession, tables_dir: str) -> Dat
     return city_severity_matrix_of(read_accidents(spark, tables_dir), rank_by="row_sum")
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL stating each result ------------------------------------------------------
 
 
 def _top_k_sql(key: str, k: int) -> str:

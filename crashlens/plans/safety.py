@@ -129,7 +129,7 @@ def city_state_street_hotspots(spark: SparkSession, tables_dir: str) -> DataFram
     return city_state_street_hotspots_of(read_accidents(spark, tables_dir))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL stating each result ------------------------------------------------------
 
 _START = wall_clock_sql("Start_Time")
 _SEVERE = "CASE WHEN Severity IN (3, 4) THEN 1 ELSE 0 END"

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of the queries.
+"""SQL fragments shared by the expected-result SQL of the queries.
 
-The reference SQL states each query's result in plain SQL over views named
+The expected-result SQL states each query's result in plain SQL over views named
 after the tables (``accidents``, ``accident_feed``, ``accident_csv_lines``);
 tests run it on DuckDB and compare with the Spark result.
 """

@@ -110,7 +110,7 @@ def yearly_city_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_city_rank_of(read_accidents(spark, tables_dir))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL stating each result ------------------------------------------------------
 
 _START = wall_clock_sql("Start_Time")
 

@@ -1,4 +1,4 @@
-"""Area, time and condition breakdowns agree with their reference SQL."""
+"""Area, time and condition breakdowns agree with their expected-result SQL."""
 
 from __future__ import annotations
 

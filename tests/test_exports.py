@@ -1,4 +1,4 @@
-"""Export-line jobs agree with reference SQL and with a plain-Python reading of the rules."""
+"""Export-line jobs agree with expected-result SQL and with a plain-Python reading of the rules."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Quality jobs agree with their reference SQL; current-state and validation behave as documented."""
+"""Quality jobs agree with their expected-result SQL; current-state and validation behave as documented."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The dashboard reports agree with their reference SQL on clean and dirty tables."""
+"""The dashboard reports agree with their expected-result SQL on clean and dirty tables."""
 
 from __future__ import annotations
 

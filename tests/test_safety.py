@@ -1,4 +1,4 @@
-"""Safety-policy breakdowns agree with their reference SQL."""
+"""Safety-policy breakdowns agree with their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -26,6 +26,7 @@ def test_layout_names(spark):
     from crashlens.sources.schemas import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA
 
     base = dict.fromkeys(ACCIDENT_COLUMNS)
+    # Made-up accidents: two at a junction with a stop sign, one with no road feature.
     rows = [
         {**base, "ID": "A", "Junction": True, "Stop": True, "Severity": 3},
         {**base, "ID": "B", "Severity": 2},
