@@ -118,7 +118,12 @@ def late_tolerant_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted messages archived exactly once to a table partitioned by event date."""
     table_dir = new_checkpoint(spark, "feed_archive-table")
-    query = live.start_archive(stream_feed(spark, tables_dir), table_dir, new_checkpoint(spark, "feed_archive"))
+    query = live.start_archive(
+        stream_feed(spark, tables_dir),
+        table_dir,
+        new_checkpoint(spark, "feed_archive"),
+        partitions=live.one_per_core(spark),
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -47,12 +47,17 @@ def start_query(
     sink: Sink | None = None,
     available_now: bool = True,
     name: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Start ``df`` as a streaming query with its checkpoint.
 
     ``available_now`` processes everything available in as many micro-batches
     as the source needs, then stops; otherwise the query keeps running with
-    the default trigger.
+    the default trigger. ``state_partitions`` sets the number of shuffle (and
+    state store) partitions of a new query; Spark records it in the
+    checkpoint on the first run and keeps it across restarts. The session's
+    own setting is left unchanged: the query takes a copy of the session's
+    settings when it starts.
     """
     sink = sink or Sink()
     writer = (
@@ -67,12 +72,31 @@ def start_query(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def run_to_end(df: DataFrame, checkpoint: str, output_mode: str = "complete", sink: Sink | None = None) -> None:
+def one_per_core(spark: SparkSession) -> int:
+    """One state partition per core of the cluster: the default for snapshot runs."""
+    return spark.sparkContext.defaultParallelism
+
+
+def run_to_end(
+    df: DataFrame,
+    checkpoint: str,
+    output_mode: str = "complete",
+    sink: Sink | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Run ``df`` over everything the source holds now, then stop; errors propagate."""
-    query = start_query(df, checkpoint, output_mode, sink, available_now=True)
+    query = start_query(df, checkpoint, output_mode, sink, available_now=True, state_partitions=state_partitions)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -158,7 +182,7 @@ def watermarked_counts(feed: DataFrame, length: str = "1 hour", delay: str = "1
 
 def _snapshot(spark: SparkSession, stream: DataFrame, name: str, sink: Sink | None = None) -> DataFrame:
     checkpoint = new_checkpoint(spark, name)
-    run_to_end(stream, checkpoint, "complete", sink)
+    run_to_end(stream, checkpoint, "complete", sink, state_partitions=one_per_core(spark))
     return read_state(spark, checkpoint)
 
 
@@ -189,7 +213,7 @@ def dedup_counts_snapshot(spark: SparkSession, feed: DataFrame, sink: Sink | Non
 def levels_snapshot(spark: SparkSession, feed: DataFrame) -> DataFrame:
     """Severity levels seen, ascending with NULL first."""
     checkpoint = new_checkpoint(spark, "live_severity_levels")
-    run_to_end(observed_levels(feed), checkpoint, "append", Sink())
+    run_to_end(observed_levels(feed), checkpoint, "append", Sink(), state_partitions=one_per_core(spark))
     state = read_state(spark, checkpoint, "dedupe")
     return state.select("Severity").orderBy(F.asc_nulls_first("Severity"))
 
@@ -228,6 +252,7 @@ def late_tolerant_snapshot(spark: SparkSession, feed: DataFrame, output_dir: str
         checkpoint,
         "append",
         Sink("parquet", {"path": output_dir}),
+        state_partitions=one_per_core(spark),
     )
     closed = spark.read.parquet(output_dir).select(
         F.col("window.start").alias("start"), F.col("window.end").alias("end"), "City", "Count"
@@ -260,7 +285,12 @@ def quarantine_stream(feed: DataFrame) -> DataFrame:
 
 
 def start_archive(
-    feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, spread: int = 4
+    feed: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    spread: int = 4,
+    partitions: int | None = None,
 ):
     """Append accepted messages to a Parquet table partitioned by event_date.
 
@@ -279,6 +309,7 @@ def start_archive(
         "append",
         Sink("parquet", {"path": table_dir}, ("event_date",)),
         available_now=available_now,
+        state_partitions=partitions,
     )
 
 
