@@ -104,6 +104,45 @@ def city_state_street_hotspots_of(accidents: DataFrame, k: int = 5) -> DataFrame
     return ranked.select("City", "State", "street_key", "count", F.col("rank").cast("int"))
 
 
+def description_terms(description="Description", min_length: int = 4):
+    """Distinct lower-cased words (runs of letters) of a description, ``min_length`` letters or more."""
+    words = F.split(F.lower(F.col(description)), r"[^\p{L}]+")
+    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= F.lit(min_length)))
+
+
+def description_term_severity_of(accidents: DataFrame, min_rows: int = 50) -> DataFrame:
+    """Per description word: rows mentioning it, severe rows, severe share and lift.
+
+    Every word of every whole description counts once per row. Words are
+    counted with a partial aggregate inside each task, so the shuffle
+    carries one row per distinct word per task, however long the texts are.
+    Lift is the word's severe share over the severe share of all rows
+    (NULL when no row is severe); words in fewer than ``min_rows`` rows are
+    left out.
+    """
+    rows = accidents.select(description_terms().alias("_terms"), severe_flag("Severity").alias("_severe"))
+    overall = rows.agg(ratio(F.sum("_severe"), F.count(F.lit(1)))).scalar()
+    per_term = (
+        rows.select(F.explode("_terms").alias("term"), "_severe")
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("count"), F.sum("_severe").cast("bigint").alias("severe_count"))
+        .where(F.col("count") >= F.lit(min_rows))
+    )
+    share = ratio("severe_count", "count")
+    return per_term.select(
+        "term",
+        "count",
+        "severe_count",
+        share.alias("severe_share"),
+        F.when(overall != F.lit(0.0), share / overall).alias("lift"),
+    )
+
+
+def description_term_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of accident descriptions with the severe share and lift of the rows mentioning them."""
+    return description_term_severity_of(read_accidents(spark, tables_dir))
+
+
 def city_state_severity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity matrix for the 10 (city, state) pairs with the most accidents."""
     return city_state_matrix_of(read_accidents(spark, tables_dir))
@@ -184,3 +223,17 @@ SELECT City, State, street_key, count, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY City, State ORDER BY count DESC, street_key ASC) AS rank FROM c
 ) WHERE rank <= 5
 """
+
+DESCRIPTION_TERM_SEVERITY_SQL = f"""
+WITH r AS (
+  SELECT list_distinct(list_filter(regexp_split_to_array(lower(Description), '[^\\p{{L}}]+'),
+                                   lambda w: length(w) >= 4)) AS terms,
+         {_SEVERE} AS severe
+  FROM accidents
+), base AS (SELECT sum(severe) / count(*) AS rate FROM r),
+t AS (SELECT unnest(terms) AS term, severe FROM r)
+SELECT term, count(*) AS count, CAST(sum(severe) AS BIGINT) AS severe_count,
+       sum(severe) / count(*) AS severe_share,
+       CASE WHEN (SELECT rate FROM base) <> 0 THEN sum(severe) / count(*) / (SELECT rate FROM base) END AS lift
+FROM t GROUP BY term HAVING count(*) >= 50
+"""
