@@ -16,6 +16,7 @@ from crashlens.functions.time import wall_micros
 from crashlens.operators import count_by
 from crashlens.plans.sql import wall_clock_sql
 from crashlens.session import new_checkpoint
+from crashlens.sources.schemas import ARCHIVE_SCHEMA
 from crashlens.sources.tables import read_accidents, read_feed, stream_feed
 from crashlens.streaming import live
 from crashlens.streaming.decode import accepted_events, decode_messages, encode_events, rejected_messages
@@ -127,7 +128,7 @@ def feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(table_dir).select("partition", "offset", "City", "Severity", "event_date")
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(table_dir)
 
 
 # -- SQL stating each result ------------------------------------------------------

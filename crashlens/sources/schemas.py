@@ -65,6 +65,17 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+# Archived event messages: one row per accepted message, partitioned by event_date.
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("City", T.StringType()),
+        T.StructField("Severity", T.IntegerType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+
 # Physical lines of exported CSV files.
 CSV_LINES_SCHEMA = T.StructType(
     [

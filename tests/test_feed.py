@@ -186,3 +186,10 @@ def test_dedup_counts_once_across_restart(spark, scratch):
     live.run_to_end(live.distinct_message_counts(stream_feed(spark, tables), ["City", "Severity"]), checkpoint)
     state = live.read_state(spark, checkpoint).select("City", "Severity", F.col("count").alias("n"))
     assert {(r.City, r.Severity): r.n for r in state.collect()} == {("Alder", 2): 1, ("Birch", 3): 1}
+
+
+def test_live_jobs_on_an_empty_feed(spark, scratch):
+    tables = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(os.path.join(tables, "accident_feed.parquet"))
+    for job in (fd.live_severity_counts, fd.live_severity_levels, fd.late_tolerant_hourly_counts, fd.feed_archive):
+        assert job(spark, tables).collect() == []
