@@ -56,12 +56,14 @@ def hotspot_clusters_of(accidents: DataFrame, k: int = 12, seed: int = 7, max_it
         F.col("Start_Lat").isNotNull() & F.col("Start_Lng").isNotNull()
         & ~F.isnan("Start_Lat") & ~F.isnan("Start_Lng"),
     )
-    assembler = VectorAssembler(inputCols=["Start_Lat", "Start_Lng"], outputCol="_loc")
-    points = assembler.transform(spread_across_cores(located.where("_ok")))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_loc", predictionCol="cluster").fit(points)
-    assigned = model.transform(points).drop("_loc").unionByName(
-        located.where(~F.col("_ok")).withColumn("cluster", F.lit(None).cast("int"))
-    )
+    unlocated = located.where(~F.col("_ok")).withColumn("cluster", F.lit(None).cast("int"))
+    if located.where("_ok").isEmpty():
+        assigned = unlocated
+    else:
+        assembler = VectorAssembler(inputCols=["Start_Lat", "Start_Lng"], outputCol="_loc")
+        points = assembler.transform(spread_across_cores(located.where("_ok")))
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_loc", predictionCol="cluster").fit(points)
+        assigned = model.transform(points).drop("_loc").unionByName(unlocated)
     per_city = assigned.groupBy("cluster", "City").agg(F.count(F.lit(1)).alias("_n"))
     top_city = per_city.groupBy("cluster").agg(
         F.min_by("City", F.when(F.col("City").isNotNull(), F.struct((-F.col("_n")).alias("n"), "City"))).alias(
@@ -174,9 +176,26 @@ def classifier_report(model, test: DataFrame) -> DataFrame:
     )
 
 
+REPORT_SCHEMA = (
+    "Severity int, support bigint, predicted_rows bigint, correct bigint, precision double, recall double"
+)
+SCORES_SCHEMA = "ID string, City string, State string, Severity int, held_out boolean, severe_probability double"
+
+
+def _labelled_training_rows(accidents: DataFrame) -> bool:
+    """Whether any row outside the held-out share has a severity to learn from."""
+    return not accidents.where(F.col("Severity").isNotNull() & ~held_out()).isEmpty()
+
+
 def severity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the severity classifier and report held-out precision and recall per level."""
-    model, test = train_severity_classifier(read_accidents(spark, tables_dir))
+    """Train the severity classifier and report held-out precision and recall per level.
+
+    With no labelled training row there is nothing to learn: the report is empty.
+    """
+    accidents = read_accidents(spark, tables_dir)
+    if not _labelled_training_rows(accidents):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    model, test = train_severity_classifier(accidents)
     return classifier_report(model, test)
 
 
@@ -207,7 +226,12 @@ def score_severe_risk(model, accidents: DataFrame) -> DataFrame:
 
 
 def severe_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability of a severe outcome for every accident row."""
+    """Probability of a severe outcome for every accident row.
+
+    With no labelled training row no model can be fitted, so no row is scored.
+    """
     accidents = read_accidents(spark, tables_dir)
+    if not _labelled_training_rows(accidents):
+        return spark.createDataFrame([], SCORES_SCHEMA)
     model = train_severe_risk(accidents)
     return score_severe_risk(model, accidents)

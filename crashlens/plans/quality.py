@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions import is_missing, wall_clock
+from crashlens.functions import is_missing, ratio, wall_clock
 from crashlens.operators import (
     bit_set,
     count_by,
@@ -69,7 +69,7 @@ def missing_report_of(accidents: DataFrame) -> DataFrame:
     return missing_counts(accidents).select(
         "column_name",
         F.col("missing").cast("bigint").alias("missing"),
-        (F.col("missing") / F.col("rows")).cast("double").alias("share"),
+        ratio(F.col("missing"), F.col("rows")).alias("share"),
     )
 
 
