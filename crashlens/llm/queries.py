@@ -7,9 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm import language
+from crashlens.llm.cover_tree import near_duplicate_vectors
 from crashlens.llm.line_dedup import drop_repeated_lines
+from crashlens.llm.mixing import mix
 from crashlens.llm.packing import pack
 from crashlens.llm.simhash import near_duplicates
+from crashlens.llm.surrogates import with_surrogates
+from crashlens.llm.toxicity import train, with_toxicity
+
+# The mix to train on: long and short documents alike, twice as much English
+# as any other language, all sources of a language alike.
+MIX_LEVELS = {
+    "domain": "IF(length(text) >= 5000, 'long', 'short')",
+    "lang": "lang",
+    "source": "source",
+}
+MIX_WEIGHTS = {"domain": {"long": 1, "short": 1}, "lang": {"en": 2}}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +50,39 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates it belongs to."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's language, from its text, markup, address and host."""
+    model = language.fit(table(spark, tables_dir, "documents"))
+    pages = table(spark, tables_dir, "pages")
+    declared = F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1)
+    found = language.identify(pages, model, "html", declared, F.col("url"), markup=True)
+    return found.select("page_id", "url", declared.alias("declared"), "language", "confidence")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links and group at a cosine of 0.95 or more."""
+    return near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents of a training mix as large as the corpus, small sources up to four times."""
+    chosen = mix(table(spark, tables_dir, "documents"), MIX_LEVELS, MIX_WEIGHTS, budget_share=1.0, epochs=4)
+    return chosen.select("doc_id", "lang", "source", "epoch")
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced; ``SURROGATE_KEY`` in the environment is the secret that decides how."""
+    key = os.environ.get("SURROGATE_KEY", "surrogates").encode()
+    return with_surrogates(table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score; a quarter of the labels, by a checksum of the id, is held out of training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = train(docs.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
+    scored = with_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
