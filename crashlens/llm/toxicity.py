@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
+CHANCE = 6.0  # evidence that terms spread by chance stay below, about three standard errors
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -45,7 +46,7 @@ class FactorizationMachine:
         self.bias, self.weights = -2.0, np.zeros(len(terms))
         self.factors = np.random.default_rng(seed).normal(0, 0.05, (len(terms), factors))
 
-    def fit(self, rows: list[np.ndarray], labels: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 3e-3) -> None:
+    def fit(self, rows: list[np.ndarray], labels: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 3e-5) -> None:
         """Full-batch Adam on the log loss; ``rows`` list each text's terms by position."""
         x = np.zeros((len(rows), len(self.terms)), np.float32)
         for i, row in enumerate(rows):
@@ -82,7 +83,7 @@ def train(labelled: DataFrame, training_rows: int = 16_000, chosen_terms: int =
     """A model of ``labelled (id, text, label)`` with labels 0 and 1.
 
     How often each hashed term occurs in either class is counted over all
-    rows; the ``chosen_terms`` that tell the classes apart best become
+    rows; the terms that tell the classes apart beyond chance, ``chosen_terms`` at most, become
     features. The machine is fitted on at most about ``training_rows`` rows, drawn by a
     hash of their id. Rows with another label or none are left out. Without
     rows of both classes the model scores every text alike.
@@ -108,7 +109,8 @@ def train(labelled: DataFrame, training_rows: int = 16_000, chosen_terms: int =
         return FactorizationMachine(np.array([], int))
     rates = (found.toxic + 0.5) / (toxic + 1), (found.clean + 0.5) / (clean + 1)
     evidence = np.abs(np.log(rates[0] / rates[1])) * np.sqrt(found.toxic + found.clean * toxic / clean)
-    chosen = found.term.to_numpy()[np.lexsort((found.term, -evidence))[:chosen_terms]]
+    found = found.assign(evidence=evidence)[evidence > CHANCE].sort_values(["evidence", "term"], ascending=[False, True])
+    chosen = found.term.to_numpy()[:chosen_terms]
     model = FactorizationMachine(np.sort(chosen), seed=seed)
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
