@@ -29,7 +29,6 @@ from crashlens.operators.quality import (
     row_count,
     row_digest,
 )
-from crashlens.operators.partitioning import spread_across_cores
 from crashlens.operators.reshape import keep_keys, pivot_levels, stack_offsets
 
 __all__ = [
@@ -54,7 +53,6 @@ __all__ = [
     "severe_share",
     "share_of_total",
     "share_within",
-    "spread_across_cores",
     "stack_offsets",
     "top_k_counts",
     "top_k_per_group",

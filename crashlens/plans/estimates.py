@@ -2,8 +2,9 @@
 
 Sketch aggregates keep a fixed-size summary per task and merge the summaries,
 so their memory and shuffle volume do not grow with the data: HyperLogLog for
-distinct counts, a quantile sketch for percentiles and a frequent-items sketch
-for the most common streets. Samples are drawn row by row with a seeded
+distinct counts and a quantile sketch for percentiles. The most frequent
+streets are counted exactly, since a sketch of bounded size can lose them among
+many rare ones. Samples are drawn row by row with a seeded
 generator, so a recomputed task draws the same rows.
 """
 
@@ -14,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators import top_k_counts
 from crashlens.plans.breakdowns import durations
 from crashlens.sources.tables import read_accidents
 
@@ -48,38 +50,6 @@ def duration_quantiles_of(accidents: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-# -- frequent items -----------------------------------------------------------
-
-
-def approx_top_k_of(
-    df: DataFrame,
-    key: str,
-    k: int = 20,
-    candidates: int = 200,
-    max_tracked: int = 10_000,
-) -> DataFrame:
-    """The ``k`` most frequent values of ``key`` (NULL a value) with their counts.
-
-    A frequent-items sketch of at most ``max_tracked`` entries per task picks
-    ``candidates`` likely heavy values in one pass; a second pass counts just
-    those candidates exactly, joining against the candidate list (bounded by
-    ``candidates`` rows, so broadcast). Memory and shuffle stay bounded
-    however many distinct values there are, and the returned counts are
-    exact for the returned values.
-    """
-    sketch = df.agg(F.expr(f"approx_top_k(`{key}`, {int(candidates)}, {int(max_tracked)})").alias("top"))
-    picked = sketch.select(F.explode("top").alias("c")).select(F.col("c.item").alias("_candidate"))
-    counted = (
-        df.select(key)
-        .join(F.broadcast(picked), F.col(key).eqNullSafe(F.col("_candidate")), "inner")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return counted.orderBy(F.desc("_n"), F.asc_nulls_last(key)).limit(k).select(
-        key, F.col("_n").cast("double").alias("est_count")
-    )
-
-
 # -- stratified sampling ------------------------------------------------------
 
 # Default sampling fraction per severity level: rare levels are kept whole.
@@ -119,8 +89,9 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_top_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 most frequent streets found with a frequent-items sketch."""
-    return approx_top_k_of(read_accidents(spark, tables_dir), "Street")
+    """The 20 most frequent streets (NULL a value); their counts are exact."""
+    top = top_k_counts(read_accidents(spark, tables_dir), "Street", 20)
+    return top.select("Street", F.col("count").cast("double").alias("est_count"))
 
 
 def stratified_sample_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:

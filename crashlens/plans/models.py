@@ -16,13 +16,12 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import day_night, hour_of_day, iso_weekday, wall_clock
-from crashlens.operators import spread_across_cores
 from crashlens.sources.schemas import ROAD_FEATURES
 from crashlens.sources.tables import read_accidents
 
@@ -36,6 +35,12 @@ WEATHER_MEASURES = [
 ]
 
 
+# Weather labels are hashed to this many features, however many labels there are.
+WEATHER_FEATURES = 256
+LEVELS = (1, 2, 3, 4)
+CLUSTER_PARTITIONS = 64
+
+
 def held_out(id_col: str = "ID", percent: int = 20) -> Column:
     """True for the ``percent`` share of rows held out for evaluation, by a hash of the ID."""
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(100)) < F.lit(percent)
@@ -61,7 +66,9 @@ def hotspot_clusters_of(accidents: DataFrame, k: int = 12, seed: int = 7, max_it
         assigned = unlocated
     else:
         assembler = VectorAssembler(inputCols=["Start_Lat", "Start_Lng"], outputCol="_loc")
-        points = assembler.transform(spread_across_cores(located.where("_ok")))
+        # Starting centres are drawn per partition, so the rows are dealt out by their values.
+        dealt = located.where("_ok").repartition(CLUSTER_PARTITIONS, "Start_Lat", "Start_Lng")
+        points = assembler.transform(dealt.sortWithinPartitions("Start_Lat", "Start_Lng"))
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_loc", predictionCol="cluster").fit(points)
         assigned = model.transform(points).drop("_loc").unionByName(unlocated)
     per_city = assigned.groupBy("cluster", "City").agg(F.count(F.lit(1)).alias("_n"))
@@ -110,20 +117,14 @@ def severity_features(accidents: DataFrame, keep=("ID", "Severity")) -> DataFram
 
 
 def _feature_stages():
-    """Index and one-hot encode the weather label, then assemble one feature vector.
+    """Hash the weather label, then assemble one feature vector.
 
     Missing weather measures are 0 with a 1 in their ``_missing`` indicator,
     so a column that is missing everywhere never stops training.
     """
     measures = [f"{c}_f" for c in WEATHER_MEASURES] + [f"{c}_missing" for c in WEATHER_MEASURES]
     return [
-        StringIndexer(
-            inputCol="weather",
-            outputCol="weather_idx",
-            handleInvalid="keep",
-            stringOrderType="frequencyDesc",
-        ),
-        OneHotEncoder(inputCols=["weather_idx"], outputCols=["weather_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["weather"], outputCol="weather_vec", numFeatures=WEATHER_FEATURES),
         VectorAssembler(
             inputCols=measures + ROAD_FEATURES + ["hour_sin", "hour_cos", "hour_unknown", "weekday", "is_day", "weather_vec"],
             outputCol="features",
@@ -143,12 +144,13 @@ def _class_weights(train: DataFrame, label: str) -> DataFrame:
 def train_severity_classifier(accidents: DataFrame, max_iter: int = 25):
     """Fit a multinomial logistic regression of severity level on the features.
 
-    Returns the fitted pipeline model and the held-out feature rows.
+    Only the levels 1 to 4 are learned; rows with any other severity are left out of
+    training and evaluation. Returns the fitted pipeline model and the held-out feature rows.
     """
-    feats = severity_features(accidents).where(F.col("Severity").isNotNull()).withColumn(
+    feats = severity_features(accidents).where(F.col("Severity").isin(*LEVELS)).withColumn(
         "label", F.col("Severity").cast("double")
     )
-    train = spread_across_cores(_class_weights(feats.where(~held_out()), "label"))
+    train = _class_weights(feats.where(~held_out()), "label")
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter, family="multinomial"
     )
@@ -184,7 +186,7 @@ SCORES_SCHEMA = "ID string, City string, State string, Severity int, held_out bo
 
 def _labelled_training_rows(accidents: DataFrame) -> bool:
     """Whether any row outside the held-out share has a severity to learn from."""
-    return not accidents.where(F.col("Severity").isNotNull() & ~held_out()).isEmpty()
+    return not accidents.where(F.col("Severity").isin(*LEVELS) & ~held_out()).isEmpty()
 
 
 def severity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +209,7 @@ def train_severe_risk(accidents: DataFrame, max_iter: int = 25):
     feats = severity_features(accidents).where(F.col("Severity").isNotNull()).withColumn(
         "label", F.when(F.col("Severity").isin(3, 4), 1.0).otherwise(0.0)
     )
-    train = spread_across_cores(_class_weights(feats.where(~held_out()), "label"))
+    train = _class_weights(feats.where(~held_out()), "label")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter)
     return Pipeline(stages=[*_feature_stages(), lr]).fit(train)
 

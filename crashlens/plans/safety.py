@@ -61,7 +61,7 @@ def road_layout_severity_of(accidents: DataFrame, min_rows: int = 1) -> DataFram
     )
 
 
-def weather_hour_severity_of(accidents: DataFrame, min_rows: int = 20) -> DataFrame:
+def weather_hour_severity_of(accidents: DataFrame, min_rows: int = 1) -> DataFrame:
     """Severe share per (weather condition, hour of start time), for groups of at least ``min_rows``."""
     keyed = accidents.select(
         "Weather_Condition",
@@ -104,13 +104,13 @@ def city_state_street_hotspots_of(accidents: DataFrame, k: int = 5) -> DataFrame
     return ranked.select("City", "State", "street_key", "count", F.col("rank").cast("int"))
 
 
-def description_terms(description="Description", min_length: int = 4):
+def description_terms(description="Description", min_length: int = 1):
     """Distinct lower-cased words (runs of letters) of a description, ``min_length`` letters or more."""
     words = F.split(F.lower(F.col(description)), r"[^\p{L}]+")
     return F.array_distinct(F.filter(words, lambda w: F.length(w) >= F.lit(min_length)))
 
 
-def description_term_severity_of(accidents: DataFrame, min_rows: int = 50) -> DataFrame:
+def description_term_severity_of(accidents: DataFrame, min_rows: int = 1) -> DataFrame:
     """Per description word: rows mentioning it, severe rows, severe share and lift.
 
     Every word of every whole description counts once per row. Words are
@@ -199,7 +199,7 @@ WITH w AS (
 )
 SELECT Weather_Condition, Hour, count(*) AS count, CAST(sum(severe) AS BIGINT) AS severe_count,
        sum(severe) / count(*) AS severe_share
-FROM w GROUP BY Weather_Condition, Hour HAVING count(*) >= 20
+FROM w GROUP BY Weather_Condition, Hour
 """
 
 YEARLY_SEVERITY_SHARE_SQL = f"""
@@ -227,7 +227,7 @@ SELECT City, State, street_key, count, CAST(rank AS INTEGER) AS rank FROM (
 DESCRIPTION_TERM_SEVERITY_SQL = f"""
 WITH r AS (
   SELECT list_distinct(list_filter(regexp_split_to_array(lower(Description), '[^\\p{{L}}]+'),
-                                   lambda w: length(w) >= 4)) AS terms,
+                                   lambda w: length(w) >= 1)) AS terms,
          {_SEVERE} AS severe
   FROM accidents
 ), base AS (SELECT sum(severe) / count(*) AS rate FROM r),
@@ -235,5 +235,5 @@ t AS (SELECT unnest(terms) AS term, severe FROM r)
 SELECT term, count(*) AS count, CAST(sum(severe) AS BIGINT) AS severe_count,
        sum(severe) / count(*) AS severe_share,
        CASE WHEN (SELECT rate FROM base) <> 0 THEN sum(severe) / count(*) / (SELECT rate FROM base) END AS lift
-FROM t GROUP BY term HAVING count(*) >= 50
+FROM t GROUP BY term
 """

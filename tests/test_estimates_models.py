@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tempfile
 from collections import Counter
 
 import pytest
@@ -42,17 +43,22 @@ def test_duration_quantile_ranks(odd_accidents):
             assert any(lo - 1 <= k <= hi + 1 for k in ranks)
 
 
-def test_approx_top_streets_bounds(odd_accidents):
-    exact = Counter(r.Street for r in odd_accidents.select("Street").collect())
-    kth = sorted(exact.values(), reverse=True)[19]
-    got = {r.Street: r.est_count for r in e.approx_top_k_of(odd_accidents, "Street").collect()}
-    assert len(got) <= 20
-    for street, est in got.items():
-        assert abs(est - exact[street]) <= 0.01 * exact[street]
-        assert exact[street] >= 0.98 * kth
-    for street, n in exact.items():
-        if n > 1.02 * kth:
-            assert street in got
+def test_top_streets_stand_out_from_many_rare_ones(spark, scratch):
+    tables = tempfile.mkdtemp(prefix="streets-", dir=scratch)
+    street = F.expr("IF(id % 40 = 0, concat('Main ', id % 800), concat('Lane ', id % 60000))")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in ACCIDENT_SCHEMA.fields if f.name != "Street"]
+    rows = spark.range(120_000).select(street.alias("Street"), *missing).select(ACCIDENT_COLUMNS)
+    rows.orderBy(F.xxhash64("Street", F.rand(1))).write.parquet(f"{tables}/accidents.parquet")
+    found = {r.Street: r.est_count for r in e.approx_top_streets(spark, tables).collect()}
+    assert found == {f"Main {40 * i}": 150.0 for i in range(20)}
+
+
+def test_classifier_ignores_impossible_severities(spark, odd_accidents):
+    level = F.expr("CASE WHEN ID LIKE '%7' THEN -1 WHEN ID LIKE '%8' THEN 200000 ELSE Severity END").cast("int")
+    model, test = m.train_severity_classifier(odd_accidents.withColumn("Severity", level), max_iter=2)
+    report = {r.Severity: r.support for r in m.classifier_report(model, test).collect()}
+    assert set(report) <= {1, 2, 3, 4} and sum(report.values()) == test.count() > 0
+    assert model.stages[-1].numClasses == 5
 
 
 def test_stratified_sample_bounds(odd_accidents):

@@ -27,7 +27,6 @@ from crashlens.operators import (
     keep_keys,
     pivot_levels,
     share_within,
-    spread_across_cores,
     stack_offsets,
     top_k_counts,
     top_k_per_group,
@@ -68,13 +67,10 @@ def test_counts_rank_and_shares(spark):
     assert sorted((r.g, r.c, r.rank) for r in ranked.collect()) == [("g", "a", 1), ("h", "a", 1)]
 
 
-def test_drop_missing_and_spread(spark):
+def test_drop_missing(spark):
     df = spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (None, "c"), (2.0, None)], "x double, y string")
     assert drop_missing(df).count() == 1
     assert drop_missing(df, ["y"]).count() == 3
-    spread = spread_across_cores(df.coalesce(1))
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(map(repr, spread.collect())) == sorted(map(repr, df.collect()))
 
 
 def test_column_functions(spark):

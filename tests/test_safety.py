@@ -42,8 +42,9 @@ def test_description_terms_whole_text(spark):
     # Made-up descriptions: repeated words count once per row; the last word of a long text counts.
     long_text = "Lane blocked " + "x " * 5000 + "Overturned truck"
     df = spark.createDataFrame(
-        [("Crash crash on Main St", 3), (long_text, 2), ("Überholen crash", None)], "Description string, Severity int"
+        [("Crash crash on Main St", 3), (long_text, 2), ("Überholen crash, ice, fog", None)], "Description string, Severity int"
     )
     got = {r.term: (r["count"], r.severe_count) for r in s.description_term_severity_of(df, min_rows=1).collect()}
     assert got["crash"] == (2, 1) and got["truck"] == (1, 0) and got["überholen"] == (1, 0)
-    assert "on" not in got and "st" not in got
+    assert got["ice"] == got["fog"] == (1, 0) and got["on"] == (1, 1)
+    assert "" not in got
