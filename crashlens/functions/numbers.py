@@ -27,13 +27,18 @@ def row_sum(cols) -> Column:
     return reduce(lambda a, b: a + b, [F.coalesce(_col(c), F.lit(0.0)) for c in cols])
 
 
+# A decimal number as text; Java's own type suffixes (`2d`, `2f`) are not part of one.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def whole_number(text) -> Column:
     """The integer a numeric text denotes (``'2'`` and ``'2.0'`` give 2); NULL otherwise.
 
     Non-numeric text, NaN, infinities, fractions and values outside the int
     range give NULL.
     """
-    d = _col(text).try_cast("double")
+    c = _col(text).cast("string")
+    d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
     whole = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))) & (F.floor(d) == d)
     return F.when(whole, d.try_cast("int"))
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # A wall-clock time: date, a space or `T`, time, and an optional fraction of
 # up to nine digits. Anything else (blanks, other layouts, bare dates) is not a
 # time.
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 # The same, with a space as the only separator (event message timestamps).
-SPACED_WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+SPACED_WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 
 def _col(c) -> Column:

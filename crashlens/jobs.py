@@ -21,25 +21,28 @@ a default table name (``REPORT_TABLES``) that ``--jdbc-table`` overrides.
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import breakdowns, estimates, exports, feed, models, quality, reports, safety, trends
-from crashlens.session import build_session, new_checkpoint
+from crashlens.plans import breakdowns, estimates, exports, feed, models, quality, reports, revisions, safety, trends
+from crashlens.session import build_session, stable_checkpoint
 from crashlens.sources.readers import stream_topic
 from crashlens.sources.sinks import publish_events, write_csv, write_jdbc, write_partitioned
-from crashlens.sources.tables import read_accidents, read_csv_lines, stream_feed
+from crashlens.sources.tables import read_accidents, read_csv_lines, read_feed
 from crashlens.streaming import live
+from crashlens.streaming.decode import rejected_messages
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 # Every job: name -> (spark, tables_dir) function.
 JOBS: dict[str, Job] = {
     fn.__name__: fn
-    for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, safety)
+    for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, revisions, safety)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__
@@ -59,6 +62,25 @@ REPORT_TABLES = {
 }
 
 
+LIVE_JOBS = {name for name, fn in JOBS.items() if "checkpoint" in inspect.signature(fn).parameters}
+
+# Running counts that can be sent on from the event topic, changed counts at each trigger.
+TOPIC_COUNTS = {
+    "live_severity_counts": lambda s: live.running_counts(s, ["City", "Severity"]),
+    "live_city_totals": lambda s: live.running_counts(s, "City"),
+    "live_severity_share": lambda s: live.running_counts(s, "Severity"),
+    "live_severity_counts_dedup": lambda s: live.distinct_message_counts(s, ["City", "Severity"]),
+    "hourly_window_city_counts": lambda s: live.windowed_counts(s, "1 hour"),
+    "sliding_window_city_counts": lambda s: live.windowed_counts(s, "24 hours", "1 hour"),
+}
+
+# What a job sets aside; live jobs set aside the messages they cannot decode.
+QUARANTINES: dict[str, Job] = {
+    "accident_validation": lambda s, d: quality.validation_failures_of(read_accidents(s, d)),
+    "load_accident_csv": lambda s, d: exports.malformed_lines_of(read_csv_lines(s, d)),
+}
+
+
 def _options(pairs: list[str] | None) -> dict[str, str]:
     out = {}
     for pair in pairs or []:
@@ -83,7 +105,7 @@ def _store(df: DataFrame, args, job: str) -> None:
         table = args.jdbc_table or REPORT_TABLES.get(job, job)
         write_jdbc(df, args.jdbc_url, table, _jdbc_properties(args))
     if args.output:
-        if job == "clean_accidents" and args.format == "csv":
+        if args.format == "csv":
             write_csv(df, args.output)
         elif job == "accidents_partitioned_store":
             write_partitioned(df, args.output, ["State", "start_year"])
@@ -91,58 +113,61 @@ def _store(df: DataFrame, args, job: str) -> None:
             df.write.mode("overwrite").format(args.format).save(args.output)
 
 
+def _source(args) -> str:
+    """What a live job reads, to tell its checkpoint from those of other streams."""
+    return "\n".join(sorted(args.source_option)) if args.source_option else args.tables
+
+
 def _run_batch(spark: SparkSession, args) -> None:
     job = args.job
     if job == "publish_accident_events":
         publish_events(JOBS[job](spark, args.tables), args.topic, _options(args.sink_option), args.sink_format)
         return
-    df = JOBS[job](spark, args.tables)
-    _store(df, args, job)
+    if job in LIVE_JOBS:
+        places = {"checkpoint": args.checkpoint or stable_checkpoint(spark, job, _source(args), args.output)}
+        if job == "feed_archive":
+            places["table_dir"] = args.output
+        df = JOBS[job](spark, args.tables, **places)
+    else:
+        df = JOBS[job](spark, args.tables)
+    if job != "feed_archive":
+        _store(df, args, job)
     if args.quarantine:
-        if job == "accident_validation":
-            quality.validation_failures_of(read_accidents(spark, args.tables)).write.mode("overwrite").parquet(
-                args.quarantine
-            )
-        elif job == "load_accident_csv":
-            exports.malformed_lines_of(read_csv_lines(spark, args.tables)).write.mode("overwrite").parquet(
-                args.quarantine
-            )
+        rejected = QUARANTINES.get(job, lambda s, d: rejected_messages(read_feed(s, d)))
+        rejected(spark, args.tables).write.mode("overwrite").parquet(args.quarantine)
     if not args.jdbc_url and not args.output:
         df.show(args.show, truncate=False)
 
 
 def _run_follow(spark: SparkSession, args) -> None:
-    """Keep a live job running on the stream until it is stopped.
+    """Keep a live job up to date with the stream until it is stopped.
 
-    The stream is the event topic when ``--source-option`` is given (Kafka by
-    default: ``kafka.bootstrap.servers`` and ``subscribe``), otherwise new
-    files of the ``accident_feed`` table under ``--tables``.
+    Every ``--every`` seconds the job takes up the messages that have arrived
+    since, and the new snapshot replaces the stored one, so a leaderboard is
+    ranked anew each time. ``--rounds`` ends it after so many snapshots. The
+    stream is the ``accident_feed`` table under ``--tables``, whose folder may grow, or the event topic when
+    ``--source-option`` is given (then only for the archive and running counts).
     """
-    if args.source_option:
-        options = _options(args.source_option)
-        if args.max_per_trigger:
-            options.setdefault("maxOffsetsPerTrigger", str(args.max_per_trigger))
-        stream = stream_topic(spark, options, args.source_format)
-    else:
-        stream = stream_feed(spark, args.tables, args.max_per_trigger)
-    checkpoint = args.checkpoint or new_checkpoint(spark, args.job)
-    sink = live.Sink(args.sink_format, _options(args.sink_option))
+    if not args.source_option:
+        done = 0
+        while not args.rounds or done < args.rounds:
+            if done:
+                time.sleep(args.every)
+            _run_batch(spark, args)
+            done += 1
+        return
+    options = _options(args.source_option)
+    if args.max_per_trigger:
+        options.setdefault("maxOffsetsPerTrigger", str(args.max_per_trigger))
+    stream = stream_topic(spark, options, args.source_format)
+    checkpoint = args.checkpoint or stable_checkpoint(spark, args.job, _source(args), args.output)
     if args.job == "feed_archive":
         queries = [live.start_archive(stream, args.output, checkpoint, available_now=False)]
     else:
-        aggregates = {
-            "live_severity_counts": lambda s: live.running_counts(s, ["City", "Severity"]),
-            "live_city_totals": lambda s: live.running_counts(s, "City"),
-            "live_severity_share": lambda s: live.running_counts(s, "Severity"),
-            "live_severity_counts_dedup": lambda s: live.distinct_message_counts(s, ["City", "Severity"]),
-            "hourly_window_city_counts": lambda s: live.windowed_counts(s, "1 hour"),
-            "sliding_window_city_counts": lambda s: live.windowed_counts(s, "24 hours", "1 hour"),
-        }
-        queries = [live.start_query(aggregates[args.job](stream), checkpoint, "complete", sink, available_now=False)]
+        sink = live.Sink(args.sink_format, _options(args.sink_option))
+        queries = [live.start_query(TOPIC_COUNTS[args.job](stream), checkpoint, "update", sink, available_now=False)]
     if args.quarantine:
-        queries.append(
-            live.start_quarantine(stream, args.quarantine, checkpoint + "-quarantine", available_now=False)
-        )
+        queries.append(live.start_quarantine(stream, args.quarantine, checkpoint + "-quarantine", available_now=False))
     spark.streams.awaitAnyTermination()
     for q in queries:
         if q.exception() is not None:
@@ -161,7 +186,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--jdbc-password-env", help="environment variable holding the database password")
     p.add_argument("--jdbc-driver")
     p.add_argument("--output", help="folder to overwrite with the result")
-    p.add_argument("--format", default="parquet")
+    p.add_argument("--format", help="format of --output (default: csv for clean_accidents, else parquet)")
     p.add_argument("--quarantine", help="folder for rejected rows, lines or messages")
     p.add_argument("--follow", action="store_true", help="keep a live job running on the stream")
     p.add_argument("--checkpoint", help="checkpoint folder of a live job (default: under spark.checkpoint.dir)")
@@ -172,11 +197,27 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
         help="bound each micro-batch: topic offsets (Kafka) or new files (table folder)",
     )
     p.add_argument("--source-option", action="append", help="event topic option key=value")
-    p.add_argument("--sink-format", default="noop")
+    p.add_argument("--sink-format", help="where events or changed counts go, such as kafka")
+    p.add_argument("--every", type=float, default=60, help="seconds between the snapshots of a followed table")
+    p.add_argument("--rounds", type=int, help="stop following after so many snapshots")
     p.add_argument("--sink-option", action="append", help="sink or topic option key=value")
     p.add_argument("--topic", default="accidents")
     p.add_argument("--show", type=int, default=20)
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    args.format = args.format or ("csv" if args.job == "clean_accidents" else "parquet")
+    live_job = args.job in LIVE_JOBS
+    if args.quarantine and not live_job and args.job not in QUARANTINES:
+        p.error(f"{args.job} sets nothing aside; leave out --quarantine")
+    if args.follow and not live_job:
+        p.error(f"{args.job} is not a live job")
+    if args.job == "feed_archive" and not args.output:
+        p.error("feed_archive needs --output, the table to append to")
+    if args.follow and args.source_option and args.job not in {*TOPIC_COUNTS, "feed_archive"}:
+        p.error(f"{args.job} follows a table: archive the topic and leave out --source-option")
+    sends = args.job == "publish_accident_events" or (args.follow and args.source_option and args.job != "feed_archive")
+    if sends and not args.sink_format:
+        p.error(f"{args.job} needs --sink-format, such as kafka")
+    return args
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -65,66 +65,72 @@ def publish_accident_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- live -------------------------------------------------------------------
 
 
-def live_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Each takes a ``checkpoint``; given the same one again, it goes on from the last
+# message counted instead of reading the whole topic.
+
+
+def live_severity_counts(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Running accident counts per city and severity after every message."""
-    return live.severity_counts_snapshot(spark, stream_feed(spark, tables_dir))
+    return live.severity_counts_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
 
 
-def live_city_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_city_leaderboard(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Top 10 cities by running count with stacked severity segments."""
-    return live.city_leaderboard(live_severity_counts(spark, tables_dir))
+    return live.city_leaderboard(live_severity_counts(spark, tables_dir, checkpoint))
 
 
-def live_pair_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_pair_leaderboard(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Top 10 (city, severity) pairs by running count with stack offsets."""
-    return live.pair_leaderboard(live_severity_counts(spark, tables_dir))
+    return live.pair_leaderboard(live_severity_counts(spark, tables_dir, checkpoint))
 
 
-def live_city_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_city_totals(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Running accident total per city."""
-    return live.city_totals_snapshot(spark, stream_feed(spark, tables_dir))
+    return live.city_totals_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
 
 
-def live_severity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_severity_share(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Running counts and fractions per severity level."""
-    return live.severity_share_snapshot(spark, stream_feed(spark, tables_dir))
+    return live.severity_share_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
 
 
-def live_severity_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_severity_levels(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Severity levels seen on the stream."""
-    return live.levels_snapshot(spark, stream_feed(spark, tables_dir))
+    return live.levels_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
 
 
-def live_severity_counts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_severity_counts_dedup(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Running city and severity counts with re-sent copies counted once."""
-    return live.dedup_counts_snapshot(spark, stream_feed(spark, tables_dir))
+    return live.dedup_counts_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
 
 
-def hourly_window_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_window_city_counts(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Counts per city in one-hour event-time windows."""
-    return live.hourly_windows_snapshot(spark, stream_feed(spark, tables_dir))
+    return live.hourly_windows_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
 
 
-def sliding_window_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_window_city_counts(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Counts per city in 24-hour windows sliding by one hour."""
-    return live.sliding_windows_snapshot(spark, stream_feed(spark, tables_dir))
+    return live.sliding_windows_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
 
 
-def late_tolerant_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_tolerant_hourly_counts(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Hourly city counts that ignore messages over an hour behind the stream."""
-    output_dir = new_checkpoint(spark, "late_tolerant_hourly_counts-output")
-    return live.late_tolerant_snapshot(spark, stream_feed(spark, tables_dir), output_dir)
+    return live.late_tolerant_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
+
 
+def live_city_severity_windows(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Hourly counts per city and severity without late messages, to alert on a surge."""
+    return live.city_severity_windows_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
 
-def feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def feed_archive(
+    spark: SparkSession, tables_dir: str, checkpoint: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Accepted messages archived exactly once to a table partitioned by event date."""
-    table_dir = new_checkpoint(spark, "feed_archive-table")
-    query = live.start_archive(
-        stream_feed(spark, tables_dir),
-        table_dir,
-        new_checkpoint(spark, "feed_archive"),
-        partitions=live.one_per_core(spark),
-    )
+    table_dir = table_dir or new_checkpoint(spark, "feed_archive-table")
+    checkpoint = checkpoint or new_checkpoint(spark, "feed_archive")
+    query = live.start_archive(stream_feed(spark, tables_dir), table_dir, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -226,6 +232,12 @@ SELECT date_trunc('hour', Timestamp) AS window_start,
 FROM ok WHERE Timestamp IS NOT NULL GROUP BY 1, 2, 3
 """
 
+LIVE_CITY_SEVERITY_WINDOWS_SQL = _DECODED_SQL + """
+SELECT date_trunc('hour', Timestamp) AS window_start, date_trunc('hour', Timestamp) + INTERVAL 1 HOUR AS window_end,
+       City, Severity, count(*) AS Count
+FROM ok WHERE Timestamp IS NOT NULL AND epoch_us(broker_time - Timestamp) <= 3600000000 GROUP BY ALL
+"""
+
 SLIDING_WINDOW_CITY_COUNTS_SQL = _DECODED_SQL + """
 , expanded AS (
   SELECT date_trunc('hour', Timestamp) - to_hours(CAST(unnest(range(0, 24)) AS BIGINT)) AS window_start, City

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,18 +39,24 @@ def build_session(app_name: str, master: str | None = None, conf: dict | None =
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the context's checkpoint folder and then to the shared SQL
-    warehouse folder, never to a machine-local temporary folder.
+    Where it is unset, a session on one machine gets a temporary folder. On a
+    cluster no executor but one would see that folder, so it is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_checkpoint(spark: SparkSession, name: str) -> str:
     """A fresh checkpoint location for one run of stream ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stable_checkpoint(spark: SparkSession, name: str, *places: str | None) -> str:
+    """The checkpoint location of stream ``name`` from and to the same ``places``, run after run."""
+    digest = hashlib.sha256("\n".join(place or "" for place in places).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{name}-{digest}"

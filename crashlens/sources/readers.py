@@ -15,6 +15,7 @@ from crashlens.sources.schemas import FEED_SCHEMA
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

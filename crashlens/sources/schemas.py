@@ -131,6 +131,5 @@ EVENT_PAYLOAD_SCHEMA = T.StructType(
         T.StructField("City", T.StringType()),
         T.StructField("Severity", T.StringType()),
         T.StructField("Timestamp", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )

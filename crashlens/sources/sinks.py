@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# CSV writer options that keep text exactly as stored: full microsecond time
-# precision, surrounding blanks and embedded quotes (escaped by doubling).
+# CSV options that keep text exactly as stored: full microsecond time precision,
+# surrounding blanks, embedded quotes (escaped by doubling) and line breaks, and
+# blank text apart from NULL, which is written as \\N.
 EXACT_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "nullValue": "\\N",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -52,21 +54,15 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_by: list[str],
-    spread: int = 8,
-    spread_key: str | None = None,
 ) -> None:
     """Overwrite a Parquet folder partitioned by ``partition_by``.
 
-    Rows are shuffled by the partition columns plus a ``spread``-way hash of
-    ``spread_key`` (or of the whole row), so a partition value holding a
-    third of all rows is written by ``spread`` tasks instead of one, and each
-    task writes files for only a few partition folders. NULL partition
+    Rows are rebalanced by the partition columns: each task writes files for
+    only a few partition folders, and Spark splits a large partition value
+    among as many tasks as its size needs. NULL partition
     values go to Spark's default partition folder.
     """
-    salt_src = F.col(spread_key) if spread_key else F.struct(*[F.col(c) for c in df.columns])
-    salt = F.pmod(F.xxhash64(salt_src), F.lit(spread))
-    shuffled = df.repartition(*[F.col(c) for c in partition_by], salt)
-    shuffled.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def publish_events(

@@ -7,7 +7,9 @@ folder of part files, on any Hadoop-compatible file system.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashlens.sources.readers import read_csv_typed, read_lines
 from crashlens.sources.schemas import ACCIDENT_SCHEMA, CSV_LINES_SCHEMA, FEED_SCHEMA
 
 ACCIDENTS = "accidents"
@@ -20,8 +22,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path`` on its file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def _other_form(spark: SparkSession, tables_dir: str, name: str, suffix: str) -> str | None:
+    """The table's path with ``suffix``, if it is there and the Parquet table is not."""
+    path = f"{tables_dir.rstrip('/')}/{name}.{suffix}"
+    return path if not _exists(spark, table_path(tables_dir, name)) and _exists(spark, path) else None
+
+
 def read_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw accident table with its declared 35-column schema."""
+    """The raw accident table with its declared 35-column schema.
+
+    Without ``accidents.parquet``, ``accidents.csv`` is read: a CSV file with a header or a folder of such files.
+    """
+    exported = _other_form(spark, tables_dir, ACCIDENTS, "csv")
+    if exported:
+        return read_csv_typed(spark, exported, ACCIDENT_SCHEMA)
     return spark.read.schema(ACCIDENT_SCHEMA).parquet(table_path(tables_dir, ACCIDENTS))
 
 
@@ -31,7 +51,15 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Physical lines of the CSV export files: file_name, line_no, line."""
+    """Physical lines of the CSV export files: file_name, line_no, line.
+
+    Without ``accident_csv_lines.parquet``, the text file or folder ``accident_csv_lines.txt`` is read; its
+    ``line_no`` rises through each file but may skip numbers.
+    """
+    plain = _other_form(spark, tables_dir, CSV_LINES, "txt")
+    if plain:
+        lines = read_lines(spark, plain)
+        return lines.select("file_name", (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line"))
     return spark.read.schema(CSV_LINES_SCHEMA).parquet(table_path(tables_dir, CSV_LINES))
 
 

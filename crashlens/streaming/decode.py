@@ -3,8 +3,9 @@
 A message value is UTF-8 JSON holding one object with the keys ``City``,
 ``Severity`` and ``Timestamp``. Producers have written a missing value as a
 bare ``NaN`` (not valid JSON), severities as floats (``2.0``) and sometimes
-leave ``Timestamp`` out. Decoding accepts all of those and rejects only
-messages that are not a JSON object at all (not JSON, cut off, empty).
+leave ``Timestamp`` out. Decoding accepts all of those and rejects anything
+but one JSON object (not JSON, cut off, empty, text after the object, bytes
+that are not UTF-8).
 
 The same functions serve a batch table of messages and a stream: they are
 column expressions evaluated inside each task.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.functions import wall_clock, whole_number
 from crashlens.sources.schemas import EVENT_PAYLOAD_SCHEMA
@@ -24,8 +26,22 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
 }
 
+# The message is parsed as the first of two fields. The second is only reached if
+# the message is a single value, since the parser ignores what follows an object.
+_WRAPPED_SCHEMA = T.StructType(
+    [
+        T.StructField("message", EVENT_PAYLOAD_SCHEMA),
+        T.StructField("end", T.IntegerType()),
+        T.StructField("_corrupt_record", T.StringType()),
+    ]
+)
+
+# A severity written as text, which is not a numeric value.
+_TEXT_SEVERITY = r'(?<!\\)"Severity"\s*:\s*"'
+
 # How a bare NaN token comes back when its field is read as text.
 _BARE_NAN = '"NaN"'
 
@@ -36,8 +52,11 @@ def message_text(value: str = "value") -> Column:
 
 
 def payload(value: str = "value") -> Column:
-    """The parsed JSON payload; its ``_corrupt_record`` is set for non-objects."""
-    return F.from_json(message_text(value), EVENT_PAYLOAD_SCHEMA, JSON_OPTIONS)
+    """The parsed JSON object, or NULL for anything but one object in UTF-8."""
+    wrapped = F.concat(F.lit('{"message":'), message_text(value), F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, _WRAPPED_SCHEMA, JSON_OPTIONS)
+    whole = F.is_valid_utf8(message_text(value)) & F.ltrim(message_text(value)).startswith("{") & (parsed["end"] == 1)
+    return F.when(whole & parsed["_corrupt_record"].isNull(), parsed["message"])
 
 
 def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
@@ -50,15 +69,10 @@ def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """
     p = df.withColumn("_payload", payload(value))
     j = F.col("_payload")
-    accepted = (
-        j.isNotNull()
-        & j["_corrupt_record"].isNull()
-        & (F.trim(message_text(value)) != F.lit(""))
-    )
-    p = p.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+    p = p.withColumn("accepted", j.isNotNull())
     ok = F.col("accepted")
     city = F.when(ok & (j["City"] != F.lit(_BARE_NAN)), j["City"])
-    severity = F.when(ok, whole_number(j["Severity"]))
+    severity = F.when(ok & ~message_text(value).rlike(_TEXT_SEVERITY), whole_number(j["Severity"]))
     ts = F.when(ok, wall_clock(j["Timestamp"], allow_t=False))
     return (
         p.withColumn("City", city)

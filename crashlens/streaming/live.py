@@ -23,10 +23,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions import as_instant, as_wall_clock
+from crashlens.functions.time import wall_micros
 from crashlens.operators import key_order, share_of_total, stack_offsets
 from crashlens.session import new_checkpoint
-from crashlens.streaming.decode import accepted_events, decode_payload
+from crashlens.streaming.decode import accepted_events, rejected_messages
 
 # -- sinks and runs ---------------------------------------------------------
 
@@ -47,17 +47,14 @@ def start_query(
     sink: Sink | None = None,
     available_now: bool = True,
     name: str | None = None,
-    state_partitions: int | None = None,
 ):
     """Start ``df`` as a streaming query with its checkpoint.
 
     ``available_now`` processes everything available in as many micro-batches
     as the source needs, then stops; otherwise the query keeps running with
-    the default trigger. ``state_partitions`` sets the number of shuffle (and
-    state store) partitions of a new query; Spark records it in the
-    checkpoint on the first run and keeps it across restarts. The session's
-    own setting is left unchanged: the query takes a copy of the session's
-    settings when it starts.
+    the default trigger. A new query has as many state partitions as
+    ``spark.sql.shuffle.partitions`` says; the checkpoint keeps that number,
+    so size it for the state to come.
     """
     sink = sink or Sink()
     writer = (
@@ -72,20 +69,7 @@ def start_query(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    if not state_partitions:
-        return writer.start()
-    conf = df.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def one_per_core(spark: SparkSession) -> int:
-    """One state partition per core of the cluster: the default for snapshot runs."""
-    return spark.sparkContext.defaultParallelism
+    return writer.start()
 
 
 def run_to_end(
@@ -93,10 +77,9 @@ def run_to_end(
     checkpoint: str,
     output_mode: str = "complete",
     sink: Sink | None = None,
-    state_partitions: int | None = None,
 ) -> None:
     """Run ``df`` over everything the source holds now, then stop; errors propagate."""
-    query = start_query(df, checkpoint, output_mode, sink, available_now=True, state_partitions=state_partitions)
+    query = start_query(df, checkpoint, output_mode, sink, available_now=True)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -159,62 +142,57 @@ def windowed_counts(feed: DataFrame, length: str, slide: str | None = None) -> D
     return timed.groupBy(w.alias("window"), "City").agg(F.count(F.lit(1)).alias("Count"))
 
 
-def watermarked_counts(feed: DataFrame, length: str = "1 hour", delay: str = "1 hour") -> DataFrame:
-    """Per event-time window and City, ignoring messages more than ``delay`` behind the stream.
+def prompt_messages(feed: DataFrame, delay_minutes: int = 60) -> DataFrame:
+    """Messages whose event time lies at most ``delay_minutes`` behind the stream.
 
-    The watermark trails the largest event time seen by ``delay``; a window
-    is final once the watermark passes its end, its state is dropped and
-    later messages for it are discarded. Event times are zone-free, so they
-    are read as UTC instants for the watermark and converted back on output.
+    The time at which the broker stored a message says how far the stream had
+    come, so the choice is the same however messages are batched. Messages
+    that cannot be decoded or have no event time are left out.
     """
-    timed = accepted_events(feed).where(F.col("Timestamp").isNotNull()).withColumn(
-        "event_time", as_instant("Timestamp")
-    )
-    return (
-        timed.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", length).alias("window"), "City")
-        .agg(F.count(F.lit(1)).alias("Count"))
-    )
+    timed = accepted_events(feed).where(F.col("Timestamp").isNotNull())
+    return timed.where(wall_micros("broker_time") - wall_micros("Timestamp") <= F.lit(delay_minutes * 60_000_000))
 
 
 # -- snapshots --------------------------------------------------------------
 
 
-def _snapshot(spark: SparkSession, stream: DataFrame, name: str, sink: Sink | None = None) -> DataFrame:
-    checkpoint = new_checkpoint(spark, name)
-    run_to_end(stream, checkpoint, "complete", sink, state_partitions=one_per_core(spark))
-    return read_state(spark, checkpoint)
+def _snapshot(
+    spark: SparkSession, stream: DataFrame, name: str, checkpoint: str | None = None, mode: str = "complete",
+    operator: str = "stateStoreSave",
+) -> DataFrame:
+    """The state after all messages there are now; a ``checkpoint`` used before resumes where it stopped."""
+    checkpoint = checkpoint or new_checkpoint(spark, name)
+    run_to_end(stream, checkpoint, mode)
+    return read_state(spark, checkpoint, operator)
 
 
-def severity_counts_snapshot(spark: SparkSession, feed: DataFrame, sink: Sink | None = None) -> DataFrame:
+def severity_counts_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Final (City, Severity, Count) after every message of ``feed``."""
-    state = _snapshot(spark, running_counts(feed, ["City", "Severity"]), "live_severity_counts", sink)
+    state = _snapshot(spark, running_counts(feed, ["City", "Severity"]), "live_severity_counts", checkpoint)
     return state.select("City", "Severity", F.col("Count").cast("bigint"))
 
 
-def city_totals_snapshot(spark: SparkSession, feed: DataFrame, sink: Sink | None = None) -> DataFrame:
+def city_totals_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Final (City, Count) after every message."""
-    state = _snapshot(spark, running_counts(feed, "City"), "live_city_totals", sink)
+    state = _snapshot(spark, running_counts(feed, "City"), "live_city_totals", checkpoint)
     return state.select("City", F.col("Count").cast("bigint"))
 
 
-def severity_share_snapshot(spark: SparkSession, feed: DataFrame, sink: Sink | None = None) -> DataFrame:
+def severity_share_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Final (Severity, Count, share) after every message."""
-    state = _snapshot(spark, running_counts(feed, "Severity"), "live_severity_share", sink)
+    state = _snapshot(spark, running_counts(feed, "Severity"), "live_severity_share", checkpoint)
     return share_of_total(state.select("Severity", F.col("Count").cast("bigint")), "Count")
 
 
-def dedup_counts_snapshot(spark: SparkSession, feed: DataFrame, sink: Sink | None = None) -> DataFrame:
+def dedup_counts_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Final (City, Severity, Count) with byte-identical messages counted once."""
-    state = _snapshot(spark, distinct_message_counts(feed, ["City", "Severity"]), "live_dedup_counts", sink)
+    state = _snapshot(spark, distinct_message_counts(feed, ["City", "Severity"]), "live_dedup_counts", checkpoint)
     return state.select("City", "Severity", F.col("Count").cast("bigint"))
 
 
-def levels_snapshot(spark: SparkSession, feed: DataFrame) -> DataFrame:
+def levels_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Severity levels seen, ascending with NULL first."""
-    checkpoint = new_checkpoint(spark, "live_severity_levels")
-    run_to_end(observed_levels(feed), checkpoint, "append", Sink(), state_partitions=one_per_core(spark))
-    state = read_state(spark, checkpoint, "dedupe")
+    state = _snapshot(spark, observed_levels(feed), "live_severity_levels", checkpoint, "append", "dedupe")
     return state.select("Severity").orderBy(F.asc_nulls_first("Severity"))
 
 
@@ -227,46 +205,40 @@ def _windows_out(state: DataFrame) -> DataFrame:
     )
 
 
-def hourly_windows_snapshot(spark: SparkSession, feed: DataFrame, sink: Sink | None = None) -> DataFrame:
+def hourly_windows_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Final counts per one-hour event-time window and City."""
-    return _windows_out(_snapshot(spark, windowed_counts(feed, "1 hour"), "live_hourly_windows", sink))
+    return _windows_out(_snapshot(spark, windowed_counts(feed, "1 hour"), "live_hourly_windows", checkpoint))
 
 
-def sliding_windows_snapshot(spark: SparkSession, feed: DataFrame, sink: Sink | None = None) -> DataFrame:
-    """Final counts per 24-hour window sliding by one hour, and City."""
-    return _windows_out(
-        _snapshot(spark, windowed_counts(feed, "24 hours", "1 hour"), "live_sliding_windows", sink)
-    )
+def sliding_windows_snapshot(
+    spark: SparkSession, feed: DataFrame, checkpoint: str | None = None, hours: int = 24
+) -> DataFrame:
+    """Final counts per window of ``hours`` hours sliding by one hour, and City.
 
+    The stream keeps one count per hour and City; each is added to the windows
+    that hold its hour when the counts are read.
+    """
+    hourly = hourly_windows_snapshot(spark, feed, checkpoint)
+    spread = hourly.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+    spread = spread.withColumn("window_start", F.col("window_start") - F.make_dt_interval(hours=F.col("back")))
+    counts = spread.groupBy("window_start", "City").agg(F.sum("Count").alias("Count"))
+    end = F.col("window_start") + F.make_dt_interval(hours=F.lit(hours))
+    return counts.select("window_start", end.alias("window_end"), "City", "Count")
 
-def late_tolerant_snapshot(spark: SparkSession, feed: DataFrame, output_dir: str) -> DataFrame:
-    """Hourly window counts that stop accepting messages an hour behind the stream.
 
-    Finished windows are appended once to a Parquet table at ``output_dir``;
-    windows still open when the run ends are read from the state store. Both
-    together give every window's count as of the end of the stream.
-    """
-    checkpoint = new_checkpoint(spark, "live_late_tolerant")
-    run_to_end(
-        watermarked_counts(feed),
-        checkpoint,
-        "append",
-        Sink("parquet", {"path": output_dir}),
-        state_partitions=one_per_core(spark),
-    )
-    closed = spark.read.parquet(output_dir).select(
-        F.col("window.start").alias("start"), F.col("window.end").alias("end"), "City", "Count"
-    )
-    open_windows = read_state(spark, checkpoint).select(
-        F.col("window.start").alias("start"), F.col("window.end").alias("end"), "City", "Count"
-    )
-    both = closed.unionByName(open_windows)
-    return both.select(
-        as_wall_clock("start").alias("window_start"),
-        as_wall_clock("end").alias("window_end"),
-        "City",
-        F.col("Count").cast("bigint"),
-    )
+def late_tolerant_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
+    """Hourly window counts of the messages at most an hour behind the stream."""
+    counts = prompt_messages(feed).groupBy(F.window("Timestamp", "1 hour").alias("window"), "City")
+    counts = counts.agg(F.count(F.lit(1)).alias("Count"))
+    return _windows_out(_snapshot(spark, counts, "live_late_tolerant", checkpoint))
+
+
+def city_severity_windows_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
+    """Hourly counts per City and Severity of the messages at most an hour behind the stream."""
+    counts = prompt_messages(feed).groupBy(F.window("Timestamp", "1 hour").alias("window"), "City", "Severity")
+    state = _snapshot(spark, counts.agg(F.count(F.lit(1)).alias("Count")), "live_city_severity_windows", checkpoint)
+    return state.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                        "City", "Severity", F.col("Count").cast("bigint"))
 
 
 def archive_stream(feed: DataFrame) -> DataFrame:
@@ -276,47 +248,38 @@ def archive_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_stream(feed: DataFrame) -> DataFrame:
-    """Rejected messages with their raw text, for an append-only quarantine sink."""
-    decoded = decode_payload(feed).where(~F.col("accepted"))
-    return decoded.select(
-        "partition", "offset", "broker_time", F.coalesce(F.col("value").cast("string"), F.lit("")).alias("raw")
-    )
-
-
 def start_archive(
     feed: DataFrame,
     table_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    spread: int = 4,
-    partitions: int | None = None,
+    spread: int = 1,
+    writers: int | None = None,
 ):
     """Append accepted messages to a Parquet table partitioned by event_date.
 
     The file sink commits each micro-batch's files in its own log together
     with the checkpointed offsets, so readers of ``table_dir`` see every
-    message exactly once even across a stop and restart. Rows are shuffled
-    by event date plus a ``spread``-way hash of their position, so each date
-    folder gets at most ``spread`` files per micro-batch, the folders are
-    written in parallel and a date holding a third of all messages is
-    written by ``spread`` tasks.
+    message exactly once even across a stop and restart. ``writers`` tasks
+    (``spark.sql.shuffle.partitions`` unless given) share the dates among
+    them. Where one date can hold much of a micro-batch, a higher ``spread`` cuts
+    each date into that many files, written by different tasks.
     """
+    writers = writers or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread))
     return start_query(
-        archive_stream(feed).repartition(F.col("event_date"), salt),
+        archive_stream(feed).repartition(writers, F.col("event_date"), salt),
         checkpoint,
         "append",
         Sink("parquet", {"path": table_dir}, ("event_date",)),
         available_now=available_now,
-        state_partitions=partitions,
     )
 
 
 def start_quarantine(feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
     """Append rejected messages to a Parquet quarantine table."""
     return start_query(
-        quarantine_stream(feed), checkpoint, "append", Sink("parquet", {"path": table_dir}), available_now
+        rejected_messages(feed), checkpoint, "append", Sink("parquet", {"path": table_dir}), available_now
     )
 
 

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("accidents", "accident_feed", "accident_csv_lines")
+TABLES = ("accidents", "accident_feed", "accident_csv_lines", "accident_changes")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

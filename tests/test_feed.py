@@ -6,10 +6,13 @@ import json
 import math
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens import jobs
+from crashlens.functions import wall_clock, whole_number
 from crashlens.plans import feed as fd
 from crashlens.sources.schemas import FEED_SCHEMA
 from crashlens.sources.tables import stream_feed
@@ -31,6 +34,7 @@ CASES = [
     (fd.hourly_window_city_counts, fd.HOURLY_WINDOW_CITY_COUNTS_SQL),
     (fd.sliding_window_city_counts, fd.SLIDING_WINDOW_CITY_COUNTS_SQL),
     (fd.feed_archive, fd.FEED_ARCHIVE_SQL),
+    (fd.live_city_severity_windows, fd.LIVE_CITY_SEVERITY_WINDOWS_SQL),
 ]
 
 
@@ -133,32 +137,62 @@ def test_archive_exactly_once_across_restart(spark, small_dir, scratch):
     assert archived.select("partition", "offset").distinct().count() == accepted
 
 
-def test_late_messages_dropped_behind_watermark(spark, scratch):
-    # Made-up messages in three files: the last file holds one message far behind the stream.
-    tables = tempfile.mkdtemp(prefix="late-", dir=scratch)
-    folder = os.path.join(tables, "accident_feed.parquet")
+def _message(offset, city, event, stored):
+    """A made-up message with its event time and the time at which the broker stored it."""
+    body = json.dumps({"City": city, "Severity": 2, "Timestamp": event}).encode()
+    return (0, offset, datetime.fromisoformat(stored), bytearray(body))
 
-    def msg(offset, city, ts):
-        body = json.dumps({"City": city, "Severity": 2, "Timestamp": ts}).encode()
-        return (0, offset, None, bytearray(body))
 
-    batches = [
-        [msg(0, "Alder", "2021-03-01 07:15:00"), msg(1, "Birch", "2021-03-01 07:20:00")],
-        [msg(2, "Alder", "2021-03-01 12:00:00")],
-        [msg(3, "Alder", "2021-03-01 07:30:00"), msg(4, "Alder", "2021-03-01 11:30:00")],
+def test_late_messages_are_left_out_however_batched(spark, scratch):
+    messages = [
+        _message(0, "Alder", "2021-03-01 07:15:00", "2021-03-01 07:15:09"),
+        _message(1, "Alder", "2021-03-01 07:20:00", "2021-03-01 08:20:00"),
+        _message(2, "Alder", "2021-03-01 07:30:00", "2021-03-01 08:30:01"),
+        _message(3, "Birch", "2021-03-01 11:30:00", "2021-03-01 12:00:00"),
+        _message(4, "Birch", "2020-03-01 11:30:00", "2021-03-01 12:00:00"),
     ]
-    out = os.path.join(tables, "out")
-    ck = os.path.join(tables, "ck")
-    for b in batches:
-        spark.createDataFrame(b, FEED_SCHEMA).write.mode("append").parquet(folder)
-        live.run_to_end(live.watermarked_counts(stream_feed(spark, tables)), ck, "append",
-                        live.Sink("parquet", {"path": out}))
-    closed = spark.read.parquet(out).select(F.col("window.start").alias("s"), "City", "Count")
-    state = live.read_state(spark, ck).select(F.col("window.start").alias("s"), "City", "Count")
-    result = {(str(r.s)[11:16], r.City): r.Count for r in closed.unionByName(state).collect()}
-    assert result[("07:00", "Alder")] == 1
-    assert result[("11:00", "Alder")] == 1
-    assert result[("12:00", "Alder")] == 1
+    for parts in (1, 5):
+        tables = tempfile.mkdtemp(prefix="late-", dir=scratch)
+        _write_parts(spark, spark.createDataFrame(messages, FEED_SCHEMA), os.path.join(tables, "accident_feed.parquet"), parts)
+        found = {(str(r.window_start)[11:16], r.City): r.Count for r in fd.late_tolerant_hourly_counts(spark, tables).collect()}
+        assert found == {("07:00", "Alder"): 2, ("11:00", "Birch"): 1}
+
+
+def test_jobs_resume_without_a_named_checkpoint(spark, scratch):
+    tables = tempfile.mkdtemp(prefix="resume-", dir=scratch)
+    folder, archive, board = (os.path.join(tables, n) for n in ("accident_feed.parquet", "archive", "board"))
+    leaders = []
+    for city, offsets in (("Alder", range(3)), ("Birch", range(3, 10))):
+        rows = [_message(i, city, "2021-03-01 07:15:00", "2021-03-01 07:15:09") for i in offsets]
+        spark.createDataFrame(rows, FEED_SCHEMA).write.mode("append").parquet(folder)
+        jobs.main(["feed_archive", "--tables", tables, "--output", archive])
+        jobs.main(["live_severity_counts", "--tables", tables, "--output", f"{tables}/counts"])
+        jobs.main(["live_city_leaderboard", "--tables", tables, "--output", board, "--follow", "--rounds", "1"])
+        leaders.append({r.City: r.Count for r in spark.read.parquet(board).collect()})
+    assert sorted(r.offset for r in spark.read.parquet(archive).collect()) == list(range(10))
+    assert {r.City: r.Count for r in spark.read.parquet(f"{tables}/counts").collect()} == {"Alder": 3, "Birch": 7}
+    assert leaders == [{"Alder": 3}, {"Alder": 3, "Birch": 7}]
+
+
+def test_only_one_json_object_is_a_message(spark):
+    # Made-up message bodies: whether accepted, and the severity read.
+    bodies = {
+        b'{"City":"A","Severity":2.0}': (True, 2), b'{"City":NaN,"Severity":NaN}': (True, None), b"{}": (True, None),
+        b'{"City":"A","Severity":"2"}': (True, None), b'{"City":"A","Severity":"2d"}': (True, None),
+        b"{'City':'A'}": (False, None), b'{"City":"B"} x': (False, None), b'{"City":"B"}{"City":"C"}': (False, None),
+        b'{"City":"\xff"}': (False, None), b"": (False, None), b"5": (False, None), b"null": (False, None),
+        b'[{"City":"A"}]': (False, None), b'{"City":"A","Sev': (False, None),
+    }
+    feed = spark.createDataFrame([(0, i, None, bytearray(b)) for i, b in enumerate(bodies)], FEED_SCHEMA)
+    found = {r.offset: (r.accepted, r.Severity) for r in decode_messages(feed).collect()}
+    assert [found[i] for i in range(len(bodies))] == list(bodies.values())
+
+
+def test_times_and_numbers_end_where_their_text_ends(spark):
+    row = spark.range(1).select(
+        wall_clock(F.lit("2021-01-01 00:00:00\n")).alias("t"), whole_number(F.lit("2d")).alias("d"),
+        whole_number(F.lit("2f")).alias("f"), whole_number(F.lit(" 2.0")).alias("n")).first()
+    assert tuple(row) == (None, None, None, 2)
 
 
 def test_publish_round_trip(spark, odd_dir):
