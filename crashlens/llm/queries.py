@@ -25,6 +25,9 @@ MIX_LEVELS = {
 }
 MIX_WEIGHTS = {"domain": {"long": 1, "short": 1}, "lang": {"en": 2}}
 
+# Labels that the toxicity model learns from at most, so that they can be broadcast.
+LABELLED_ROWS = 40_000
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -79,10 +82,15 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's toxicity score; a quarter of the labels, by a checksum of the id, is held out of training."""
+    """Every document's toxicity score; a quarter of the labels, by a checksum of the id, is held out of training.
+
+    The model learns from about ``LABELLED_ROWS`` of the other labels, drawn by a hash of the id.
+    """
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    model = train(docs.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
+    share = min(1.0, LABELLED_ROWS / max(1, labels.count()))
+    labels = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("labels")), F.lit(1 << 20)) < int(share * (1 << 20)))
+    model = train(docs.join(F.broadcast(labels), "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
     scored = with_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
