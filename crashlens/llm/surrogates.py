@@ -31,12 +31,12 @@ GIVEN_NAMES = [
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+")
 SECRET = re.compile(r"(?i)\b\w{0,30}(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{6,})")
 ACCESS_KEY = re.compile(r"\bAKIA([0-9A-Z]{16})\b")
-NUMBER = re.compile(r"[+(\d][\d ().-]{5,30}\d(?!\w)")
+NUMBERS = re.compile(r"[+(\d][\d ().-]{6,}+")
 NAMED = re.compile(r"\b(" + "|".join(TITLES) + r")\.? ([^\W\d_a-z][^\W\d_]+)(?: ([^\W\d_a-z][^\W\d_]+))?")
-ADDRESS = re.compile(r"(?:\d{1,3}\.){3}\d{1,3}")
-PHONE = re.compile(r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}")
-CARD = re.compile(r"\d(?:[ -]?\d){12,18}")
-ID_NUMBER = re.compile(r"\d{3}-\d{2}-\d{4}")
+ADDRESS = re.compile(r"(?:\d{1,3}\.){3}\d{1,3}(?!\w)")
+PHONE = re.compile(r"(?:\+\d{1,3}[ .-]?|1[ .-])?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)")
+CARD = re.compile(r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)")
+ID_NUMBER = re.compile(r"\d{3}-\d{2}-\d{4}(?!\w)")
 
 
 def _luhn(digits: str) -> int:
@@ -58,18 +58,15 @@ def entities(text: str) -> Iterator[tuple[int, int, str]]:
             yield *m.span(2), "given_" + TITLES[m[1]] if m[3] else "family"
             if m[3]:
                 yield *m.span(3), "family"
-    for found in NUMBER.finditer(text):
-        if found.start() and (text[found.start() - 1].isalnum() or text[found.start() - 1] in "._"):
-            continue
-        at = found.start()
-        while at < found.end():
+    for run in NUMBERS.finditer(text):
+        at = run.start()
+        while at < run.end():
             for kind, pattern in (("ip", ADDRESS), ("card", CARD), ("phone", PHONE), ("id_number", ID_NUMBER)):
-                m = pattern.match(text, at, found.end())
-                if m and not text[m.end() : m.end() + 1].isalnum() and (at == found.start() or not text[at - 1].isdigit()):
-                    if kind != "ip" or all(int(part) < 256 for part in m[0].split(".")):
-                        yield *m.span(), kind
-                        at = m.end() - 1
-                        break
+                m = None if at and (text[at - 1].isalnum() or text[at - 1] in "._") else pattern.match(text, at)
+                if m and (kind != "ip" or all(int(part) < 256 for part in m[0].split("."))):
+                    yield *m.span(), kind
+                    at = m.end() - 1
+                    break
             at += 1
 
 
