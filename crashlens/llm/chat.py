@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import stored
+
 OPEN, MIDDLE, CLOSE = '<turn role="', '">', "</turn>\n"
 
 
@@ -51,11 +53,9 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
     rows = rows.withColumn("window", F.dense_rank().over(talk.orderBy("cut")) - 1)
     rows = rows.select("*", F.max("window").over(talk).alias("windows"),
                        F.max("end").over(Window.partitionBy("conv_id", "window")).alias("stop"))
-    system = rows.where(lead & (F.col("windows") > 0)).withColumn("window", F.explode(F.sequence(F.lit(1), "windows")))
-    recent = rows.where(~lead & (F.col("window") < F.col("windows")) & (F.col("stop") - F.col("start") <= history))
-    recent = recent.withColumn("window", F.col("window") + 1)
-    repeated = system.unionByName(recent).withColumn("new", F.lit(False))
-    placed = rows.withColumn("new", F.lit(True)).unionByName(repeated)
+    recent = (F.col("window") < F.col("windows")) & (F.col("stop") - F.col("start") <= history)
+    shown = F.when(lead, F.sequence(F.lit(0), "windows")).when(recent, F.array("window", F.col("window") + 1)).otherwise(F.array("window"))
+    placed = rows.withColumn("own", F.col("window")).withColumn("window", F.explode(shown)).withColumn("new", F.col("window") == F.col("own"))
 
     head, body = F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit(MIDDLE)), escaped(F.col("text"))
     placed = placed.select("conv_id", "window", "place", "role", "new", F.length(head).alias("ahead"), F.length(body).alias("length"),
@@ -83,14 +83,14 @@ def read_turns(windows: DataFrame) -> DataFrame:
 
 
 def loss_text(windows: DataFrame) -> DataFrame:
-    """``(conv_id, window, target)``: the text under each window's loss mask, unescaped."""
+    """``windows`` with ``target``, the text under each one's loss mask, unescaped."""
     spans = F.transform("loss", lambda s: F.substring(F.col("text"), (s["start"] + 1).cast("int"), s["length"]))
-    return windows.select("conv_id", "window", unescaped(F.array_join(spans, "")).alias("target"))
+    return windows.withColumn("target", unescaped(F.array_join(spans, "")))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and describe what can be read back from the windows, a row each."""
-    windows = format_windows(turns)
+    windows = stored(format_windows(turns), "chat")
 
     def joined(key: str, value: Column) -> Column:
         return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("window", key, value.alias("value")))), lambda r: r["value"]), "")
@@ -98,9 +98,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     line = F.concat("role", F.lit("\n"), "text", F.lit("\n"))
     told = read_turns(windows).groupBy("conv_id").agg(
         F.count(F.lit(1)).alias("n_turns"), F.sha2(joined("place", line), 256).alias("turns_sha256"))
-    lengths = windows.select("conv_id", "window", F.length("text").alias("size"))
-    targets = loss_text(windows).join(lengths, ["conv_id", "window"]).groupBy("conv_id").agg(
-        joined("size", F.col("target")).alias("target"), F.sum("size").alias("formatted_chars"))
-    return told.join(targets, "conv_id").select(
+    targets = loss_text(windows).groupBy("conv_id").agg(
+        joined("n_repeated", F.col("target")).alias("target"), F.sum(F.length("text")).alias("formatted_chars"))
+    return told.join(targets.withColumnRenamed("conv_id", "id"), F.col("conv_id").eqNullSafe(F.col("id"))).select(
         "conv_id", "n_turns", "turns_sha256", F.length("target").cast("long").alias("loss_chars"),
         F.sha2("target", 256).alias("loss_sha256"), "formatted_chars")

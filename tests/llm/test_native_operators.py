@@ -88,6 +88,8 @@ def test_chat_windows_read_back_whole(spark):
         assert digests[conv].loss_sha256 == hashlib.sha256(targets[conv].encode()).hexdigest()
         assert (digests[conv].n_turns, digests[conv].loss_chars) == (len(talk), len(targets[conv]))
     assert chat.conversation_digests(frame.limit(0)).collect() == []
+    unnamed = frame.where("conv_id = 10").withColumn("conv_id", F.lit(None).cast("long"))
+    assert [r.turns_sha256 for r in chat.conversation_digests(unnamed).collect()] == [digests[10].turns_sha256]
 
 
 def test_shortages_go_to_siblings_first(spark):
