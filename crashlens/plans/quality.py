@@ -149,15 +149,15 @@ def revision_order(df: DataFrame) -> Column:
     """How revisions of one ID are ordered, latest last.
 
     The revision with the latest parseable clearance time (End_Time) is the
-    current one; then the latest weather observation and start time; the
-    whole row content breaks any remaining tie so the choice never depends
-    on arrival order or partitioning.
+    current one; then the latest weather observation and start time; a digest
+    of the whole row breaks any remaining tie, so the choice never depends
+    on arrival order or partitioning and no second copy of the row is shuffled.
     """
     return F.struct(
         wall_clock("End_Time").alias("end"),
         wall_clock("Weather_Timestamp").alias("weather"),
         wall_clock("Start_Time").alias("start"),
-        F.struct(*[F.col(c) for c in df.columns]).alias("row"),
+        row_digest(df).alias("row"),
     )
 
 
