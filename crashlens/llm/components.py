@@ -30,7 +30,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         links.where("a <> b")
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
         .distinct(),
-        "links",
+        "links", "snappy",
     )
     digest = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other")))
     before = edges.agg(*digest).first()
@@ -47,7 +47,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             small.select("node", F.col("low").alias("other"))
             .unionByName(small.where("other <> low").select(F.col("other").alias("node"), F.col("low").alias("other")))
             .distinct(),
-            "links",
+            "links", "snappy",
         )
         after = edges.agg(*digest).first()
         if after == before:

@@ -95,7 +95,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Repeated rows stay repeated; a row with a null id links with others but
     never names a component. Other columns are not read.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
+    prints = stored(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints", "snappy")
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
     named = with_component(classes, "id", close_pairs(classes.where("id is not null")))
     return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(

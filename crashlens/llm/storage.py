@@ -24,13 +24,15 @@ def shared_folder(spark: SparkSession) -> str:
     return root
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """``frame`` written once as a table in the shared folder and read back.
 
     Later steps read the table, so a lost executor never repeats the work
-    before it. The tables live as long as other checkpoints do.
+    before it. The tables live as long as other checkpoints do. Tables of ids
+    that are written again and again do better with ``snappy``, which needs
+    less memory outside the heap.
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    frame.write.option("compression", "zstd").parquet(path)
+    frame.write.option("compression", compression).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
