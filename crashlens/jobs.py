@@ -29,7 +29,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import breakdowns, estimates, exports, feed, models, quality, reports, revisions, safety, trends
+from crashlens.plans import breakdowns, estimates, exports, factors, feed, models, quality, reports, revisions, safety, trends
 from crashlens.session import build_session, stable_checkpoint
 from crashlens.sources.readers import stream_topic
 from crashlens.sources.sinks import publish_events, write_csv, write_jdbc, write_partitioned
@@ -42,7 +42,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 # Every job: name -> (spark, tables_dir) function.
 JOBS: dict[str, Job] = {
     fn.__name__: fn
-    for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, revisions, safety)
+    for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, factors, revisions, safety)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__
