@@ -94,12 +94,10 @@ class Surrogates:
         return values
 
     def _until(self, fits: Callable, kind: str, values: list[int], sizes: list[int]) -> list[int]:
-        """Moved again until the result fits, which keeps it one-to-one among values that fit."""
-        values, ok = self._moved(kind, values, sizes), fits(values)
-        for _ in range(0 if ok else 10_000):
+        """Moved until the result fits if the value does, and does not if it does not, which keeps it one-to-one."""
+        wanted, values = fits(values), self._moved(kind, values, sizes)
+        while fits(values) != wanted:
             values = self._moved(kind, values, sizes)
-            if fits(values):
-                break
         return values
 
     def letters(self, kind: str, text: str, alphabets: list[str] = ALPHABETS) -> str:
@@ -110,7 +108,7 @@ class Surrogates:
         moved = self._moved(kind, [a.index(low[i]) for i, a in places], [len(a) for _, a in places])
         result = list(text)
         for (i, a), value in zip(places, moved, strict=True):
-            result[i] = a[value].upper() if text[i].isupper() else a[value]
+            result[i] = a[value].upper().replace("SS", "ẞ") if text[i].isupper() else a[value]
         return "".join(result)
 
     def _given(self, kind: str, name: str) -> str:
@@ -143,13 +141,19 @@ class Surrogates:
             elif kind == "card" and _luhn(digits[:-1]) == int(digits[-1]):
                 new = digits[0] + "".join(map(str, self._moved("checked", [*map(int, digits[1:-1])], [10] * (len(digits) - 2))))
                 new += str(_luhn(new))
+            elif kind == "card":
+                checked = lambda v: _luhn("".join(map(str, v[:-1]))) == v[-1]
+                new = "".join(map(str, self._until(checked, kind, [*map(int, digits)], [10] * len(digits))))
             else:
                 new = "".join(map(str, self._moved(kind, [*map(int, digits)], [10] * len(digits))))
             fresh = iter(new)
             return re.sub(r"\d", lambda _: next(fresh), value)
         if kind == "secret" and set(value) <= set(HEX):
             return self.letters("hex", value, [HEX])
-        return self.letters(kind, value)
+        moved = self.letters(kind, value)
+        while kind == "secret" and set(moved) <= set(HEX):
+            moved = self.letters(kind, moved)
+        return moved
 
     def replaced(self, text: str) -> tuple[str, list[tuple[str, str, str]]]:
         """A text with surrogates, and ``(kind, value, surrogate)`` for each entity; of overlapping ones the first and longest counts."""
@@ -164,11 +168,20 @@ class Surrogates:
 
 
 def shared_surrogates(docs: DataFrame, surrogates: Surrogates, text_col: str = "text") -> DataFrame:
-    """``(kind, surrogate, values)``: surrogates in ``docs`` that stand for more than one value."""
+    """``(kind, surrogate, values)``: surrogates in ``docs`` that stand for more than one value.
+
+    Numbers and addresses written in other ways, such as with leading zeros in an address, are one value.
+    """
+
+    def plain(kind: str, value: str) -> str:
+        if kind == "ip":
+            return ".".join(str(int(part)) for part in value.split("."))
+        if kind in ("phone", "card", "id_number"):
+            return "".join(str(int(digit)) for digit in re.sub(r"\D", "", value))
+        return value.lower() if kind == "email" else value
 
     @F.pandas_udf("array<struct<kind: string, value: string, surrogate: string>>")
     def found(texts: pd.Series) -> pd.Series:
-        plain = lambda kind, value: re.sub(r"\D", "", value) if kind in ("phone", "card") else value.lower() if kind == "email" else value
         return pd.Series([[{"kind": k, "value": plain(k, v), "surrogate": plain(k, s)} for k, v, s in surrogates.replaced(t or "")[1]] for t in texts])
 
     pairs = docs.select(F.explode(found(text_col)).alias("pair")).select("pair.*").distinct()
