@@ -143,7 +143,7 @@ def pack(
     window mirrors the whole corpus. Sources share 1024 queues by hash. Each
     task tokenizes its documents and fills windows until a source that is owed
     a window runs dry. Documents left over are shuffled with the owed amounts
-    and packed in a second step, where all of them are placed. The last tokens
+    and packed in random order in a second step, where all of them are placed. The last tokens
     of a task form sequences whose lengths are powers of two, so nothing is
     padded.
 
@@ -201,7 +201,9 @@ def pack(
     packed = stored(docs.select("doc_id", _queue().alias("queue"), "text").mapInArrow(first_step, PIECES), "packed")
     left = packed.where("sequence_id is null")
     spread = F.xxhash64("doc_id", "start", F.when(F.col("queue") < 0, F.col("ids")))
-    placed = left.repartition(spread).sortWithinPartitions("queue", "doc_id", "start").mapInArrow(second_step, PIECES)
+    # In random order the held tokens are of all sources; the owed amounts (queue -1) come first.
+    mixed = left.repartition(spread).sortWithinPartitions(F.col("queue") >= 0, F.xxhash64("start", "doc_id", "ids"))
+    placed = mixed.mapInArrow(second_step, PIECES)
     return packed.where("sequence_id is not null").unionByName(placed).drop("queue")
 
 

@@ -81,6 +81,17 @@ def test_windows_follow_the_target_mix(spark):
     assert tokens[0] / sum(tokens.values()) == pytest.approx(0.75, abs=0.01)
 
 
+def test_windows_mix_sources_that_are_stored_one_after_the_other(spark):
+    rows = [(i, "some words to pack " * 30, "abcd"[i // 1000]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    sequences = defaultdict(Counter)
+    for piece in pack(docs, TOKENIZER, held_tokens=100_000).collect():
+        sequences[piece.sequence_id][piece.doc_id // 1000] += piece.length
+    full = [tokens for tokens in sequences.values() if sum(tokens.values()) == 1024]
+    assert len(full) > 400
+    assert sum(len(tokens) == 4 and max(tokens.values()) <= 512 for tokens in full) > 0.9 * len(full)
+
+
 def test_packing_an_empty_table(odd_docs):
     assert pack(odd_docs.limit(0), TOKENIZER).collect() == []
 
