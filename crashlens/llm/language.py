@@ -57,13 +57,20 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", training_rows: int = 20_000) -> LanguageModel:
-    """A model of the languages in ``labelled``, from about ``training_rows`` rows drawn by a hash of their id.
+    """A model of all languages in ``labelled``, from a sample of rows drawn by a hash.
 
-    Rows without text or language are left out. Without any row every text is of unknown language.
+    About ``training_rows`` rows are drawn from the whole, and more of rare
+    languages: an equal part of ``training_rows`` for each language, at least
+    100 rows, or all it has. Rows without text or language are left out. Without any row every text is of unknown language.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, training_rows / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    lang = F.col(lang_col).cast("string")
+    sizes = dict(map(tuple, rows.groupBy(lang).count().collect()))
+    least, total = max(100, training_rows / max(1, len(sizes))), sum(sizes.values())
+    shares = {name: min(1.0, max(training_rows / total, least / size)) for name, size in sizes.items()}
+    limits = F.create_map(*[F.lit(part) for name, share in shares.items() for part in (name, int(share * (1 << 40)))])
+    drawn = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 40)) < F.try_element_at(limits, lang)
+    sample = rows.where(drawn) if sizes else rows
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -75,7 +82,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
             used = np.flatnonzero(row)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(row[used])], ["lang", "bucket", "n"])
 
-    found = sample.select(F.col(lang_col).cast("string"), text_col).mapInArrow(counted, "lang string, bucket long, n long")
+    found = sample.select(lang, text_col).mapInArrow(counted, "lang string, bucket long, n long")
     totals = found.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(totals["lang"].unique())
     table = np.zeros((len(languages), BUCKETS))
