@@ -28,9 +28,16 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    """Keeps one row of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that share this id one stays, and so does one of a group without
+    ids. Rows with one id but different texts are different documents.
+    """
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "rows")
+    groups = stored(near_duplicates(rows, "row").join(rows.select("row", "doc_id"), "row"), "groups", "snappy")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(groups.join(kept, "row", "left_anti").select("row"), "row", "left_anti").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each_group
 from crashlens.llm.components import smallest_reachable
 from crashlens.llm.line_dedup import drop_repeated_lines
 from crashlens.llm.packing import pack
@@ -160,6 +161,15 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abcd")
+    rows = [(3, a), (1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, d)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = keep_one_of_each_group(spark, docs.repartition(3), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (None, b), (2, c), (2, d)])
+    assert kept.columns == docs.columns
+
+
 def test_close_pairs_find_every_pair_within_three_bits(spark):
     rng = random.Random(1)
     prints = set()
