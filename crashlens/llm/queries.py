@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import language
+from crashlens.llm import bpe, language
 from crashlens.llm.cover_tree import near_duplicate_vectors
 from crashlens.llm.line_dedup import drop_repeated_lines
 from crashlens.llm.mixing import mix
 from crashlens.llm.packing import pack
+from crashlens.llm.search import search
 from crashlens.llm.simhash import near_duplicates
 from crashlens.llm.surrogates import with_surrogates
 from crashlens.llm.toxicity import train, with_toxicity
@@ -94,3 +95,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train(docs.join(F.broadcast(labels), "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
     scored = with_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked test data."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=20)
+
+
+def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = bpe.encode(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+    decoded = bpe.decode(coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), "ids"), ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
