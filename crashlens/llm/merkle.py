@@ -114,7 +114,7 @@ def _joined(roots: DataFrame) -> DataFrame:
         return last.select("tree", F.struct("digest", "row").alias("node"), path.alias("path"))
 
     nodes = roots.select(F.lit(0).alias("tree"), F.col("tree").alias("order"), "digest", F.struct(F.col("tree"), "rank").alias("row"))
-    proved = _proved(stored(_ranked(nodes, ["order"]), "roots"), finish)
+    proved = _proved(_ranked(nodes, ["order"]), finish)
     return proved.select("node.row.tree", "node", F.col("path").withField("subroot", F.col("node.digest")).alias("path"))
 
 
@@ -132,6 +132,5 @@ def with_proofs(rows: DataFrame, leaf: str = "leaf", tree: str = "lang", order:
     """
     kept = [name for name in rows.columns if name not in ("subroot", "root", "proof")]
     leaves = rows.select(F.col(tree).alias("tree"), F.col(order).alias("order"), F.col(leaf).alias("digest"), F.struct(*kept).alias("row"))
-    nodes = stored(_ranked(stored(leaves, "leaves"), ["order", "digest"]), "nodes")
-    proved = _proved(nodes.drop("order"), _joined)
+    proved = _proved(_ranked(stored(leaves, "leaves"), ["order", "digest"]).drop("order"), _joined)
     return proved.select("node.row.*", "path.subroot", "path.root", F.col("path.steps").alias("proof"))
