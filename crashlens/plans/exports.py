@@ -113,11 +113,13 @@ def csv_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _NAMES_SQL = ", ".join(f"'{c}'" for c in EXPORT_COLUMNS)
 
-_CLASSIFIED_SQL = f"""
-WITH s AS (
+
+def classified_sql(source: str) -> str:
+    """SQL steps from ``source (file_name, line_no, line)`` to ``k``, each line with its kind and fields."""
+    return f"""s AS (
   SELECT file_name, line_no, line,
          regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '') AS text
-  FROM accident_csv_lines
+  FROM {source}
 ), c AS (
   SELECT *,
          text = '{EXPORT_HEADER}' AS is_header,
@@ -142,11 +144,14 @@ WITH s AS (
 """
 
 
-def _missing_or_sql(expr: str) -> str:
+_CLASSIFIED_SQL = "WITH " + classified_sql("accident_csv_lines")
+
+
+def missing_or_sql(expr: str) -> str:
     return f"CASE WHEN {expr} NOT IN ({_TOKENS_SQL}) THEN {expr} END"
 
 
-def _whole_sql(expr: str) -> str:
+def whole_sql(expr: str) -> str:
     d = f"TRY_CAST({expr} AS DOUBLE)"
     return f"CASE WHEN isfinite({d}) AND floor({d}) = {d} THEN TRY_CAST({d} AS INTEGER) END"
 
@@ -157,11 +162,11 @@ def _time_sql(expr: str) -> str:
 
 LOAD_ACCIDENT_CSV_SQL = _CLASSIFIED_SQL + "SELECT file_name, line_no, " + ", ".join(
     (
-        f"{_whole_sql(_missing_or_sql(f'fields[{i + 1}]'))} AS {c}"
+        f"{whole_sql(missing_or_sql(f'fields[{i + 1}]'))} AS {c}"
         if c == "Severity"
-        else f"{_time_sql(_missing_or_sql(f'fields[{i + 1}]'))} AS {c}"
+        else f"{_time_sql(missing_or_sql(f'fields[{i + 1}]'))} AS {c}"
         if c in ("Start_Time", "End_Time")
-        else f"{_missing_or_sql(f'fields[{i + 1}]')} AS {c}"
+        else f"{missing_or_sql(f'fields[{i + 1}]')} AS {c}"
     )
     for i, c in enumerate(EXPORT_COLUMNS)
 ) + " FROM k WHERE kind = 'data'"

@@ -79,6 +79,11 @@ def live_city_leaderboard(spark: SparkSession, tables_dir: str, checkpoint: str
     return live.city_leaderboard(live_severity_counts(spark, tables_dir, checkpoint))
 
 
+def live_leaderboard_by_day(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """The ten cities with most accidents so far at the end of each day."""
+    return live.leaderboard_by_day(live.daily_totals_snapshot(spark, stream_feed(spark, tables_dir), checkpoint))
+
+
 def live_pair_leaderboard(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Top 10 (city, severity) pairs by running count with stack offsets."""
     return live.pair_leaderboard(live_severity_counts(spark, tables_dir, checkpoint))
@@ -214,6 +219,16 @@ SELECT City, Severity, Count,
 FROM counts WHERE City IN (SELECT City FROM top)
 """
 
+LIVE_LEADERBOARD_BY_DAY_SQL = _DECODED_SQL + """
+, days AS (SELECT DISTINCT CAST(broker_time AS DATE) AS day FROM ok),
+daily AS (SELECT CAST(broker_time AS DATE) AS day, City, count(*) AS n FROM ok WHERE City IS NOT NULL GROUP BY 1, 2),
+totals AS (
+  SELECT days.day, City, CAST(sum(n) AS BIGINT) AS Count FROM days JOIN daily ON daily.day <= days.day GROUP BY 1, 2
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY Count DESC, City) AS INTEGER) AS rank, City, Count
+FROM totals QUALIFY rank <= 10
+"""
+
 LIVE_PAIR_LEADERBOARD_SQL = _DECODED_SQL + """
 , counts AS (SELECT City, Severity, count(*) AS Count FROM ok GROUP BY City, Severity),
 top AS (

@@ -123,6 +123,16 @@ EXPORT_ROW_SCHEMA = T.StructType(
     ]
 )
 
+# All reports on exported files in one table, partitioned by report.
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("report", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("Severity", T.IntegerType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
 # JSON payload of one event message. Every field is read as text so that a
 # bare NaN, a float severity or a missing key never rejects the whole message;
 # the decoder converts each field itself.

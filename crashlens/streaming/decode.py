@@ -29,21 +29,14 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-# The message is parsed as the first of two fields. The second is only reached if
-# the message is a single value, since the parser ignores what follows an object.
-_WRAPPED_SCHEMA = T.StructType(
-    [
-        T.StructField("message", EVENT_PAYLOAD_SCHEMA),
-        T.StructField("end", T.IntegerType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
+_MESSAGE_SCHEMA = T.StructType([*EVENT_PAYLOAD_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
 
-# A severity written as text, which is not a numeric value.
-_TEXT_SEVERITY = r'(?<!\\)"Severity"\s*:\s*"'
+# A quoted JSON string.
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 
-# How a bare NaN token comes back when its field is read as text.
-_BARE_NAN = '"NaN"'
+# How a bare NaN token comes back when its field is read as text, and the token in the message.
+_READ_NAN = '"NaN"'
+_BARE_NAN_CITY = r'"City"\s*:\s*NaN'
 
 
 def message_text(value: str = "value") -> Column:
@@ -51,12 +44,30 @@ def message_text(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
+def _one_object(text: Column) -> Column:
+    """Whether text that starts with a valid JSON object holds nothing else.
+
+    The parser stops at the object's end. Outside strings, that end is where
+    as many braces were closed as opened, so it must be the last character.
+    """
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    plain = F.regexp_replace(trimmed, _STRING, "")
+    braces = F.regexp_replace(plain, r"[^{}]++", "")
+
+    def follow(depth: Column, brace: Column) -> Column:
+        return F.when((depth == 0) | (brace == ""), depth).otherwise(depth + F.when(brace == "{", 1).otherwise(-1))
+
+    inner = F.split(F.substring(braces, F.lit(2), F.length(braces) - 2), "")
+    closed_last = (braces == "{}") | (F.aggregate(inner, F.lit(1), follow) == 1)
+    # The parser also takes bare infinities for numbers.
+    return trimmed.startswith("{") & trimmed.endswith("}") & closed_last & ~plain.contains("I")
+
+
 def payload(value: str = "value") -> Column:
     """The parsed JSON object, or NULL for anything but one object in UTF-8."""
-    wrapped = F.concat(F.lit('{"message":'), message_text(value), F.lit(',"end":1}'))
-    parsed = F.from_json(wrapped, _WRAPPED_SCHEMA, JSON_OPTIONS)
-    whole = F.is_valid_utf8(message_text(value)) & F.ltrim(message_text(value)).startswith("{") & (parsed["end"] == 1)
-    return F.when(whole & parsed["_corrupt_record"].isNull(), parsed["message"])
+    text = message_text(value)
+    parsed = F.from_json(text, _MESSAGE_SCHEMA, JSON_OPTIONS)
+    return F.when(F.is_valid_utf8(text) & _one_object(text) & parsed["_corrupt_record"].isNull(), parsed)
 
 
 def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
@@ -71,8 +82,11 @@ def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
     j = F.col("_payload")
     p = p.withColumn("accepted", j.isNotNull())
     ok = F.col("accepted")
-    city = F.when(ok & (j["City"] != F.lit(_BARE_NAN)), j["City"])
-    severity = F.when(ok & ~message_text(value).rlike(_TEXT_SEVERITY), whole_number(j["Severity"]))
+    missing = (j["City"] == F.lit(_READ_NAN)) & message_text(value).rlike(_BARE_NAN_CITY)
+    city = F.when(ok & ~missing, j["City"])
+    # Read as a number, a severity written as text is missing.
+    number = F.from_json(message_text(value), "Severity double", JSON_OPTIONS)["Severity"]
+    severity = F.when(ok & number.isNotNull(), whole_number(j["Severity"]))
     ts = F.when(ok, wall_clock(j["Timestamp"], allow_t=False))
     return (
         p.withColumn("City", city)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.time import wall_micros
@@ -190,6 +190,13 @@ def dedup_counts_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str
     return state.select("City", "Severity", F.col("Count").cast("bigint"))
 
 
+def daily_totals_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
+    """Final (day, City, Count): messages by the day on which the broker stored them."""
+    dated = accepted_events(feed).select(F.to_date("broker_time").alias("day"), "City")
+    counts = dated.groupBy("day", "City").agg(F.count(F.lit(1)).alias("Count"))
+    return _snapshot(spark, counts, "live_leaderboard_by_day", checkpoint).select("day", "City", F.col("Count").cast("bigint"))
+
+
 def levels_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Severity levels seen, ascending with NULL first."""
     state = _snapshot(spark, observed_levels(feed), "live_severity_levels", checkpoint, "append", "dedupe")
@@ -302,6 +309,31 @@ def city_leaderboard(snapshot: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def leaderboard_by_day(daily: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, rank, City, Count)``: the ``k`` non-NULL cities with most messages up to the end of each day.
+
+    ``daily`` holds each City's Count of each day it has any. Since totals only
+    grow, what the day's ``k``-th city has reached is a bar for all later days.
+    A city's total is carried on to days without new messages of its own only
+    until a bar passes it, so few cities are ever filled in.
+    """
+    so_far = Window.partitionBy("City").orderBy("day")
+    totals = daily.where(F.col("City").isNotNull()).select(
+        "day", "City", F.sum("Count").over(so_far).alias("Count"), F.lead("day").over(so_far).alias("changed"))
+    best_first = Window.partitionBy("day").orderBy(F.desc("Count"), F.asc("City"))
+    ranked = totals.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    reached = ranked.groupBy("day").agg(F.max(F.when(F.col("rank") == k, F.col("Count"))).alias("reached"))
+    # One row a day from here on, so a single task may go through the days in order.
+    in_order = Window.partitionBy(F.lit(0)).orderBy("day")
+    days = daily.select("day").distinct().join(reached, "day", "left").select(
+        "day", F.coalesce(F.max("reached").over(in_order), F.lit(0)).alias("bar"), F.max("day").over(Window.partitionBy(F.lit(0))).alias("end"))
+    rising = totals.join(days, "day").where("Count >= bar")
+    until = F.coalesce(F.date_sub("changed", 1), "end")
+    carried = rising.select(F.explode(F.sequence("day", until)).alias("day"), "City", "Count").join(days, "day").where("Count >= bar")
+    final = carried.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return final.select("day", "rank", "City", "Count")
+
+
 def pair_leaderboard(snapshot: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` (City, Severity) pairs by Count with stack offsets among the kept pairs."""
     top = snapshot.orderBy(F.desc("Count"), *key_order(["City", "Severity"])).limit(k)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import random
 import tempfile
 from datetime import datetime
 
@@ -30,6 +31,7 @@ CASES = [
     (fd.live_severity_levels, fd.LIVE_SEVERITY_LEVELS_SQL),
     (fd.live_severity_counts_dedup, fd.LIVE_SEVERITY_COUNTS_DEDUP_SQL),
     (fd.live_city_leaderboard, fd.LIVE_CITY_LEADERBOARD_SQL),
+    (fd.live_leaderboard_by_day, fd.LIVE_LEADERBOARD_BY_DAY_SQL),
     (fd.live_pair_leaderboard, fd.LIVE_PAIR_LEADERBOARD_SQL),
     (fd.hourly_window_city_counts, fd.HOURLY_WINDOW_CITY_COUNTS_SQL),
     (fd.sliding_window_city_counts, fd.SLIDING_WINDOW_CITY_COUNTS_SQL),
@@ -227,3 +229,38 @@ def test_live_jobs_on_an_empty_feed(spark, scratch):
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(os.path.join(tables, "accident_feed.parquet"))
     for job in (fd.live_severity_counts, fd.live_severity_levels, fd.late_tolerant_hourly_counts, fd.feed_archive):
         assert job(spark, tables).collect() == []
+
+
+def test_messages_agree_with_another_json_reader(spark):
+    # Made-up messages: whole ones, and others broken or joined at random.
+    whole = ['{"City":"A","Severity":2}', '{"City":"A","Severity":2,"x":{"Severity":"3"}}', '{"City":"\\"NaN\\"","Severity":3.0}', '{"City":NaN}',
+             ' {"City":"}{","Severity":"2"}\n', '{"x":[{},{"y":{}}],"City":"\\u00e9\\\\"}', '{"Severity":true,"City":null}', "{}", "[]", "7", '"text"']
+    odd = ['{"City":"A","Severity":2},"k":1', '{"City":"A"}{}', '{"City":"A"},"end":1} {', '{"a":{}} }', '{"City":Infinity}', "Infinity", '{"City":"A"} x', '{"a":1']
+    draw = random.Random(8)
+    parts = ["{", "}", '"City"', ":", ",", '"A"', "1", "NaN", " ", "[", "]", '"', "\\\\", '{"City":"B"}']
+    texts = whole + odd + [a + b for a in whole for b in whole] + ["".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(3000)]
+    rows = spark.createDataFrame([(0, i, datetime(2020, 1, 1), text.encode()) for i, text in enumerate(texts)], FEED_SCHEMA)
+    found = {r.offset: (r.accepted, r.City, r.Severity) for r in decode_messages(rows).collect()}
+
+    def refuse(word):
+        if word != "NaN":
+            raise ValueError(word)
+        return math.nan
+
+    for i, text in enumerate(texts):
+        try:
+            accepted = isinstance(json.loads(text, parse_constant=refuse), dict)
+        except ValueError:
+            accepted = False
+        want = brute_decode(text.encode()) if accepted else (False, None, None)
+        if not isinstance(want[1], (list, dict, int, float)):
+            assert found[i] == want, text
+
+
+def test_leaders_of_days_without_messages_of_their_own(spark):
+    # Made-up counts: C ties with B from day 3 on, day 4 has only messages without a city.
+    day = lambda n: datetime(2020, 1, n).date()
+    daily = [(day(1), "A", 5), (day(1), "B", 1), (day(2), "B", 3), (day(3), "C", 4), (day(4), None, 9), (day(6), "D", 6)]
+    found = live.leaderboard_by_day(spark.createDataFrame(daily, "day date, City string, Count long"), k=2).orderBy("day", "rank").collect()
+    assert [(r.day.day, r.City, r.Count) for r in found] == [
+        (1, "A", 5), (1, "B", 1), (2, "A", 5), (2, "B", 4), (3, "A", 5), (3, "B", 4), (4, "A", 5), (4, "B", 4), (6, "D", 6), (6, "A", 5)]
