@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import street_key as tidy
 from crashlens.operators.counting import severe_flag
+from crashlens.session import stored
 from crashlens.sources.tables import read_accidents, table_path
 
 RESULT = "kind string, factor string, accidents bigint, severe_accidents bigint, odds_ratio double"
-MOST_FACTORS = 1 << 18
 
 
 def _named(kind: str, values: Column) -> Column:
@@ -41,15 +41,16 @@ def factor_effects_of(cases: DataFrame, penalty: float = 1e-4) -> DataFrame:
     A logistic regression over all factors at once gives the odds ratios, so a
     factor is not blamed for what usually comes with it. ``penalty`` times the
     sum of squared weights is added to the mean loss. If all accidents are
-    severe, or none, no factor has an effect. The factors, 2^18 at most, are
-    labels; their number does not grow with the accidents.
+    severe, or none, no factor has an effect. Every factor that occurs is in
+    the model; they are labels, so their number does not grow with the accidents.
     """
-    spark = cases.sparkSession
+    spark, cases = cases.sparkSession, stored(cases, "severity_cases")
     counts = cases.select("severe", F.explode("factors").alias("name")).groupBy("name").agg(
         F.count(F.lit(1)).alias("accidents"), F.sum("severe").cast("bigint").alias("severe_accidents"))
-    if cases.where(F.size("factors") > 0).isEmpty():
+    occurring = counts.count()
+    if not occurring:
         return spark.createDataFrame([], RESULT)
-    words = CountVectorizer(inputCol="factors", outputCol="features", binary=True, vocabSize=MOST_FACTORS).fit(cases)
+    words = CountVectorizer(inputCol="factors", outputCol="features", binary=True, vocabSize=occurring).fit(cases)
     learner = LogisticRegression(labelCol="severe", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=1000, family="binomial")
     model = learner.fit(words.transform(cases))
     weights = spark.createDataFrame([*zip(words.vocabulary, model.coefficients.toArray().tolist(), strict=True)], "name string, weight double")

@@ -70,7 +70,7 @@ def hotspot_clusters_of(accidents: DataFrame, k: int = 12, seed: int = 7, max_it
         dealt = located.where("_ok").repartition(CLUSTER_PARTITIONS, "Start_Lat", "Start_Lng")
         points = assembler.transform(dealt.sortWithinPartitions("Start_Lat", "Start_Lng"))
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_loc", predictionCol="cluster").fit(points)
-        assigned = model.transform(points).drop("_loc").unionByName(unlocated)
+        assigned = model.transform(assembler.transform(located.where("_ok"))).drop("_loc").unionByName(unlocated)
     per_city = assigned.groupBy("cluster", "City").agg(F.count(F.lit(1)).alias("_n"))
     top_city = per_city.groupBy("cluster").agg(
         F.min_by("City", F.when(F.col("City").isNotNull(), F.struct((-F.col("_n")).alias("n"), "City"))).alias(

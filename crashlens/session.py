@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session starts with unless the caller already set them.
 # Adaptive execution re-plans joins and coalesces small shuffle partitions at
@@ -56,6 +56,19 @@ def new_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
+    """``frame`` written once as a table in the shared folder and read back.
+
+    Later steps read the table, so a lost executor never repeats the work
+    before it. The tables live as long as other checkpoints do. Tables of ids
+    that are written again and again do better with ``snappy``, which needs
+    less memory outside the heap.
+    """
+    path = new_checkpoint(frame.sparkSession, name)
+    frame.write.option("compression", compression).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stable_checkpoint(spark: SparkSession, name: str, *places: str | None) -> str:
     """The checkpoint location of stream ``name`` from and to the same ``places``, run after run."""
     digest = hashlib.sha256("\n".join(place or "" for place in places).encode()).hexdigest()[:16]

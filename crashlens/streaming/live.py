@@ -23,11 +23,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.time import wall_micros
+from crashlens.functions.time import as_instant, as_wall_clock, wall_micros
 from crashlens.operators import key_order, share_of_total, stack_offsets
 from crashlens.session import new_checkpoint
+from crashlens.sources.tables import is_directory
 from crashlens.streaming.decode import accepted_events, rejected_messages
 
+HOUR_MICROS = 3_600_000_000
+
 # -- sinks and runs ---------------------------------------------------------
 
 
@@ -240,12 +243,34 @@ def late_tolerant_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str
     return _windows_out(_snapshot(spark, counts, "live_late_tolerant", checkpoint))
 
 
+def city_severity_windows(feed: DataFrame, slack: str = "1 day") -> DataFrame:
+    """Hourly counts per City and Severity of the messages at most an hour behind the stream, each hour once it can't change.
+
+    The watermark follows the time at which messages were stored, so a single
+    time stamp in the far future closes nothing. ``slack`` is how far messages
+    may be out of order. Counts of such future messages come apart, by the hour in which they were stored.
+    """
+    prompt = prompt_messages(feed).withColumn("seen", as_instant(F.least("Timestamp", "broker_time"))).withWatermark("seen", slack)
+    prompt = prompt.withColumn("hour", F.floor(wall_micros("Timestamp") / HOUR_MICROS).cast("long"))
+    counts = prompt.groupBy(F.window("seen", "1 hour").alias("window"), "hour", "City", "Severity")
+    return counts.agg(F.count(F.lit(1)).alias("Count")).select("hour", "City", "Severity", "Count")
+
+
 def city_severity_windows_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:
-    """Hourly counts per City and Severity of the messages at most an hour behind the stream."""
-    counts = prompt_messages(feed).groupBy(F.window("Timestamp", "1 hour").alias("window"), "City", "Severity")
-    state = _snapshot(spark, counts.agg(F.count(F.lit(1)).alias("Count")), "live_city_severity_windows", checkpoint)
-    return state.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                        "City", "Severity", F.col("Count").cast("bigint"))
+    """Hourly counts per City and Severity of the messages at most an hour behind the stream.
+
+    Hours that can no longer change leave the state for a table beside the
+    checkpoint, so the state holds about a day, however long the stream runs.
+    """
+    checkpoint = checkpoint or new_checkpoint(spark, "live_city_severity_windows")
+    closed = f"{checkpoint}-closed"
+    run_to_end(city_severity_windows(feed), checkpoint, "append", Sink("parquet", {"path": closed}))
+    counts = read_state(spark, checkpoint).select("hour", "City", "Severity", F.col("Count").cast("bigint"))
+    if is_directory(spark, closed):
+        counts = counts.unionByName(spark.read.schema(counts.schema).parquet(closed))
+    counts = counts.groupBy("hour", "City", "Severity").agg(F.sum("Count").alias("Count"))
+    start, end = (as_wall_clock(F.timestamp_micros((F.col("hour") + i) * HOUR_MICROS)) for i in (0, 1))
+    return counts.select(start.alias("window_start"), end.alias("window_end"), "City", "Severity", "Count")
 
 
 def archive_stream(feed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 import os
 import random
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -264,3 +264,21 @@ def test_leaders_of_days_without_messages_of_their_own(spark):
     found = live.leaderboard_by_day(spark.createDataFrame(daily, "day date, City string, Count long"), k=2).orderBy("day", "rank").collect()
     assert [(r.day.day, r.City, r.Count) for r in found] == [
         (1, "A", 5), (1, "B", 1), (2, "A", 5), (2, "B", 4), (3, "A", 5), (3, "B", 4), (4, "A", 5), (4, "B", 4), (6, "D", 6), (6, "A", 5)]
+
+
+def test_closed_windows_leave_the_state(spark, scratch):
+    # Made-up messages, two an hour for 20 days in ten files; one of each file is dated far ahead, one is late.
+    folder = tempfile.mkdtemp(dir=scratch)
+    start = datetime(2020, 1, 1)
+    for part in range(10):
+        rows = []
+        for n in range(part * 96, part * 96 + 96):
+            stored = start + timedelta(minutes=30 * n)
+            event = stored + timedelta(days=9000) if n % 96 == 5 else stored - timedelta(hours=3) if n % 96 == 7 else stored - timedelta(minutes=20)
+            rows.append((0, n, stored, json.dumps({"City": "A", "Severity": 2, "Timestamp": str(event)}).encode()))
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/accident_feed.parquet")
+        found = fd.live_city_severity_windows(spark, folder, f"{folder}/checkpoint")
+    assert live.read_state(spark, f"{folder}/checkpoint").count() < 80
+    once = fd.live_city_severity_windows(spark, folder)
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == sorted(map(tuple, once.collect())) and sum(r[-1] for r in rows) == 950 and len(rows) > 480
