@@ -76,6 +76,19 @@ ARCHIVE_SCHEMA = T.StructType(
     ]
 )
 
+# Log of reported and revised accidents.
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("ID", T.StringType()),
+        T.StructField("revised_at", T.TimestampNTZType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("Severity", T.IntegerType()),
+        T.StructField("Lanes_Blocked", T.IntegerType()),
+        T.StructField("Status", T.StringType()),
+    ]
+)
+
 # Physical lines of exported CSV files.
 CSV_LINES_SCHEMA = T.StructType(
     [

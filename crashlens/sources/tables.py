@@ -22,7 +22,7 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path`` on its file system."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
@@ -31,7 +31,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _other_form(spark: SparkSession, tables_dir: str, name: str, suffix: str) -> str | None:
     """The table's path with ``suffix``, if it is there and the Parquet table is not."""
     path = f"{tables_dir.rstrip('/')}/{name}.{suffix}"
-    return path if not _exists(spark, table_path(tables_dir, name)) and _exists(spark, path) else None
+    return path if not exists(spark, table_path(tables_dir, name)) and exists(spark, path) else None
 
 
 def read_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
