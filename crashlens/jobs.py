@@ -29,7 +29,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import breakdowns, estimates, exports, factors, feed, models, quality, reports, revisions, safety, trends
+from crashlens.plans import (
+    breakdowns,
+    current_counts,
+    estimates,
+    exports,
+    factors,
+    feed,
+    file_reports,
+    followups,
+    hotspots,
+    models,
+    quality,
+    reports,
+    revisions,
+    safety,
+    trends,
+    weather,
+)
 from crashlens.session import build_session, stable_checkpoint
 from crashlens.sources.readers import stream_topic
 from crashlens.sources.sinks import publish_events, write_csv, write_jdbc, write_partitioned
@@ -42,7 +59,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 # Every job: name -> (spark, tables_dir) function.
 JOBS: dict[str, Job] = {
     fn.__name__: fn
-    for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, factors, revisions, safety)
+    for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, factors, revisions, safety,
+                   current_counts, file_reports, followups, hotspots, weather)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__
@@ -118,8 +136,22 @@ def _source(args) -> str:
     return "\n".join(sorted(args.source_option)) if args.source_option else args.tables
 
 
+def _report_on_files(spark: SparkSession, args) -> None:
+    """All reports on exported files under ``--output``, and each in a database table of its own."""
+    df = JOBS[args.job](spark, args.tables, args.output)
+    if args.jdbc_url:
+        for report in file_reports.REPORTS:
+            table = f"{args.jdbc_table or 'file_report'}_{report}"
+            write_jdbc(df.where(df.report == report).drop("report"), args.jdbc_url, table, _jdbc_properties(args))
+    if not args.jdbc_url and not args.output:
+        df.show(args.show, truncate=False)
+
+
 def _run_batch(spark: SparkSession, args) -> None:
     job = args.job
+    if job == "reports_from_csv_files":
+        _report_on_files(spark, args)
+        return
     if job == "publish_accident_events":
         publish_events(JOBS[job](spark, args.tables), args.topic, _options(args.sink_option), args.sink_format)
         return

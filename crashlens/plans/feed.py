@@ -16,8 +16,10 @@ from crashlens.functions.time import wall_micros
 from crashlens.operators import count_by
 from crashlens.plans.sql import wall_clock_sql
 from crashlens.session import new_checkpoint
+from crashlens.sources.readers import stream_topic
 from crashlens.sources.schemas import ARCHIVE_SCHEMA
-from crashlens.sources.tables import read_accidents, read_feed, stream_feed
+from crashlens.sources.sinks import publish_events
+from crashlens.sources.tables import exists, read_accidents, read_feed, stream_feed
 from crashlens.streaming import live
 from crashlens.streaming.decode import accepted_events, decode_messages, encode_events, rejected_messages
 
@@ -89,6 +91,29 @@ def live_pair_leaderboard(spark: SparkSession, tables_dir: str, checkpoint: str
     return live.pair_leaderboard(live_severity_counts(spark, tables_dir, checkpoint))
 
 
+def accident_events_end_to_end(
+    spark: SparkSession, tables_dir: str, checkpoint: str | None = None, topic: str = "accidents",
+    sink: tuple[str, dict] | None = None, source: tuple[str, dict] | None = None,
+) -> DataFrame:
+    """Sends every accident to the event topic, receives the messages and counts them per city and severity.
+
+    ``sink`` and ``source`` are the format and options for writing to and reading from the
+    topic, such as Kafka's; without them it is a folder beside the checkpoint. Once all
+    messages are sent, a run with the same ``checkpoint`` only goes on counting. The leading
+    cities are stored beside the checkpoint each time.
+    """
+    checkpoint = checkpoint or new_checkpoint(spark, "accident_events_end_to_end")
+    folder, sent = {"path": f"{checkpoint}-topic"}, f"{checkpoint}-sent"
+    if not exists(spark, sent):
+        fmt, options = sink or ("parquet", folder)
+        publish_events(publish_accident_events(spark, tables_dir), topic, options, fmt)
+        spark.range(1).write.parquet(sent)
+    fmt, options = source or ("parquet", folder)
+    counts = live.severity_counts_snapshot(spark, stream_topic(spark, options, fmt), checkpoint)
+    live.city_leaderboard(counts).write.mode("overwrite").parquet(f"{checkpoint}-leading")
+    return counts
+
+
 def live_city_totals(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Running accident total per city."""
     return live.city_totals_snapshot(spark, stream_feed(spark, tables_dir), checkpoint)
@@ -192,6 +217,8 @@ LIVE_SEVERITY_COUNTS_SQL = _DECODED_SQL + """
 SELECT City, Severity, count(*) AS Count FROM ok GROUP BY City, Severity
 """
 
+ACCIDENT_EVENTS_END_TO_END_SQL = "SELECT City, Severity, count(*) AS Count FROM accidents GROUP BY City, Severity"
+
 LIVE_CITY_TOTALS_SQL = _DECODED_SQL + "SELECT City, count(*) AS Count FROM ok GROUP BY City"
 
 LIVE_SEVERITY_SHARE_SQL = _DECODED_SQL + """

@@ -64,10 +64,11 @@ def stream_topic(spark: SparkSession, options: Mapping[str, str], fmt: str = "ka
     With Kafka, ``options`` carries ``kafka.bootstrap.servers`` and
     ``subscribe``; reading starts from the earliest offset unless the
     checkpoint of the consuming query holds a position, in which case it
-    resumes there.
+    resumes there. Another format reads messages from the folder ``path`` among the options.
     """
-    reader = spark.readStream.format(fmt).options(**{"startingOffsets": "earliest", **options})
-    stream = reader.load()
+    reader = spark.readStream.format(fmt).options(**options)
+    stream = reader.schema(FEED_SCHEMA).load() if fmt != "kafka" else reader.option(
+        "startingOffsets", options.get("startingOffsets", "earliest")).load()
     if fmt == "kafka":
         return stream.select(
             "partition",
@@ -75,4 +76,4 @@ def stream_topic(spark: SparkSession, options: Mapping[str, str], fmt: str = "ka
             F.col("timestamp").cast("timestamp_ntz").alias("broker_time"),
             "value",
         )
-    return stream.select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields])
+    return stream

@@ -33,6 +33,7 @@ CASES = [
     (fd.live_city_leaderboard, fd.LIVE_CITY_LEADERBOARD_SQL),
     (fd.live_leaderboard_by_day, fd.LIVE_LEADERBOARD_BY_DAY_SQL),
     (fd.live_pair_leaderboard, fd.LIVE_PAIR_LEADERBOARD_SQL),
+    (fd.accident_events_end_to_end, fd.ACCIDENT_EVENTS_END_TO_END_SQL),
     (fd.hourly_window_city_counts, fd.HOURLY_WINDOW_CITY_COUNTS_SQL),
     (fd.sliding_window_city_counts, fd.SLIDING_WINDOW_CITY_COUNTS_SQL),
     (fd.feed_archive, fd.FEED_ARCHIVE_SQL),
@@ -282,3 +283,14 @@ def test_closed_windows_leave_the_state(spark, scratch):
     once = fd.live_city_severity_windows(spark, folder)
     rows = sorted(map(tuple, found.collect()))
     assert rows == sorted(map(tuple, once.collect())) and sum(r[-1] for r in rows) == 950 and len(rows) > 480
+
+
+def test_cities_come_back_as_sent(spark, scratch):
+    # Made-up city names that a message might change on its way.
+    folder = tempfile.mkdtemp(dir=scratch)
+    cities = ["NaN", '"NaN"', "null", None, " A ", 'B "b"', "C\nc\r", "\\u00e9é", "", "{}", "🙂"]
+    rows = [(city, 2 if n else None, "never") for n, city in enumerate(cities)] * 2
+    spark.createDataFrame(rows, "City string, Severity int, Start_Time string").write.parquet(f"{folder}/accidents.parquet")
+    for _ in range(2):
+        found = fd.accident_events_end_to_end(spark, folder, f"{folder}/checkpoint")
+        assert {r.City: r.Count for r in found.collect()} == dict.fromkeys(cities, 2)
