@@ -20,13 +20,14 @@ def unescaped(text: Column) -> Column:
     return F.replace(F.replace(F.replace(text, F.lit("&gt;"), F.lit(">")), F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
 
 
-def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
-    """``turns (conv_id, turn, role, text)`` as windows of about ``budget`` tokens.
+def format_windows(turns: DataFrame, budget: int = 4096, history: int = 1024) -> DataFrame:
+    """``turns (conv_id, turn, role, text)`` as windows of at most ``budget`` tokens.
 
     Returns ``conv_id, window, text, n_repeated, loss``. Running sums of turn
-    tokens (words and markup) cut a conversation between turns. Each window
-    after the first repeats a leading system turn, then the turns of the
-    window before that lie within ``history`` tokens of its end. ``loss``
+    tokens cut a conversation between turns. A turn counts as many tokens as it
+    has bytes with its markup, more than any byte-level tokenizer makes of it
+    in any language. Each window after the first repeats a leading system turn,
+    then the turns that lie within ``history`` tokens before its start. ``loss``
     lists ``(start, length)`` in characters of each assistant text that is new
     in the window, so every such text is a target once. The first
     ``n_repeated`` turns are repeats.
@@ -34,30 +35,32 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
     Turns are put in order of ``turn``, nulls first, then role and text. Null
     roles and texts are empty ones, repeated rows are turns of their own, and
     rows with a null ``conv_id`` form one conversation. A turn longer than a
-    window has a window of its own. Other columns are not read.
+    third of what history and system turn leave has a window of its own, the
+    only kind that may exceed the budget. Other columns are not read.
     """
     talk = Window.partitionBy("conv_id")
     in_order = talk.orderBy("turn", "role", "text")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("tokens", F.size(F.split("text", r"\s+")) + 4)
+    head, body = F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit(MIDDLE)), escaped(F.col("text"))
+    rows = rows.withColumn("tokens", F.octet_length(F.concat(head, body, F.lit(CLOSE))))
     rows = rows.select(
         "*",
         F.row_number().over(in_order).alias("place"),
         F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
     )
     lead = (F.col("place") == 1) & (F.col("role") == "system")
-    room = F.greatest(budget - history - F.max(F.when(lead, F.col("tokens")).otherwise(0)).over(talk), F.lit(1))
-    rows = rows.withColumn("room", room).withColumn("start", F.col("end") - F.col("tokens"))
-    last, first = F.floor((F.col("end") - 1) / F.col("room")), F.floor(F.col("start") / F.col("room"))
-    rows = rows.withColumn("cut", 2 * last + F.when(last == first, 1).otherwise(0))
-    rows = rows.withColumn("window", F.dense_rank().over(talk.orderBy("cut")) - 1)
-    rows = rows.select("*", F.max("window").over(talk).alias("windows"),
-                       F.max("end").over(Window.partitionBy("conv_id", "window")).alias("stop"))
-    recent = (F.col("window") < F.col("windows")) & (F.col("stop") - F.col("start") <= history)
-    shown = F.when(lead, F.sequence(F.lit(0), "windows")).when(recent, F.array("window", F.col("window") + 1)).otherwise(F.array("window"))
+    rows = rows.withColumn("start", F.col("end") - F.col("tokens"))
+    free = F.greatest(budget - history - F.max(F.when(lead, F.col("tokens")).otherwise(0)).over(talk), F.lit(3))
+    # Turns join the window in which they start. It is two thirds of the free tokens wide, so a turn of up to a third still fits.
+    rows = rows.withColumn("long", F.when(3 * F.col("tokens") > free, 1).otherwise(0)).withColumn("place_in", F.floor(1.5 * F.col("start") / free))
+    cut = 2 * F.sum("long").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("long")
+    rows = rows.withColumn("cut", cut).withColumn("place_in", F.when(F.col("long") == 0, F.col("place_in")))
+    rows = rows.withColumn("window", F.dense_rank().over(talk.orderBy("cut", "place_in")) - 1)
+    last = F.max("window").over(talk.orderBy("start").rangeBetween(0, history))
+    shown = F.when(lead, F.sequence(F.lit(0), F.col("windows"))).otherwise(F.sequence(F.col("window"), F.col("last")))
+    rows = rows.select("*", F.max("window").over(talk).alias("windows"), last.alias("last"))
     placed = rows.withColumn("own", F.col("window")).withColumn("window", F.explode(shown)).withColumn("new", F.col("window") == F.col("own"))
 
-    head, body = F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit(MIDDLE)), escaped(F.col("text"))
     placed = placed.select("conv_id", "window", "place", "role", "new", F.length(head).alias("ahead"), F.length(body).alias("length"),
                            F.concat(head, body, F.lit(CLOSE)).alias("piece"))
     before = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)

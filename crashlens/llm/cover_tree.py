@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from crashlens.llm.storage import stored
 
 RADII = (1.0, 0.5, 0.25)
 LEVELS = len(RADII)
+LINKS = "id long, links long, root long"
 STRIP = 1024
 
 
@@ -141,37 +143,8 @@ def _parts(classes: DataFrame, part_rows: int, most_balls: int, sample_rows: int
     return rows.select("id", "vector", "copies", "ball", part.cast("int").alias("part")), first, near
 
 
-def near_duplicate_vectors(
-    rows: DataFrame,
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-    cosine: float = 0.95,
-    part_rows: int = 4096,
-    most_balls: int = 256,
-    sample_rows: int = 4096,
-) -> DataFrame:
-    """``(id_col, n_links, component_id, kept)`` for every row of ``rows``.
-
-    Two vectors link if their cosine, in double precision, is at least
-    ``cosine``. ``n_links`` counts a row's links, ``component_id`` is the
-    smallest id they lead to, and ``kept`` marks the rows that name a component.
-
-    Equal vectors are compared once and counted as often as they occur. The
-    top level of the cover tree splits the rest into balls around at most
-    ``most_balls`` pivots, drawn from about ``sample_rows`` rows; balls that
-    are too far apart are never compared. Balls are cut into parts of about
-    ``part_rows`` rows. Each part grows its tree once and meets each part it may
-    link to in a task of its own, so a task holds two parts whatever the input.
-
-    Vectors that are null, empty or zero, hold null or non-finite numbers or
-    have another length than most link with nothing. Rows with a null id do not either.
-    """
-    rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    sound = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
-    usable = rows.where(F.col("id").isNotNull() & F.coalesce(sound, F.lit(False)))
-    length = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    usable = usable.where(F.size("vector") == (length.length if length else 0))
-    classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+def _links(classes: DataFrame, cosine: float, part_rows: int, most_balls: int, sample_rows: int) -> DataFrame:
+    """``(id, links, root)``: how many vectors each class links with, and rows that tie linked classes together."""
     parts, first, near = _parts(classes, part_rows, most_balls, sample_rows)
     limit, total = float(np.sqrt(2 - 2 * cosine)) + 1e-3, int(first[-1])
 
@@ -208,7 +181,43 @@ def near_duplicate_vectors(
 
     grown = parts.groupBy("part").applyInPandas(planted, "id long, vector array<double>, copies long, ball int, part int, holders array<int>")
     meetings = grown.mapInPandas(met, "meeting long, part int, id long, vector array<double>, copies long, holders array<int>")
-    links = stored(meetings.groupBy("meeting").applyInPandas(linked, "id long, links long, root long"), "links")
+    return stored(meetings.groupBy("meeting").applyInPandas(linked, LINKS), "links")
+
+
+def near_duplicate_vectors(
+    rows: DataFrame,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    cosine: float = 0.95,
+    part_rows: int = 4096,
+    most_balls: int = 256,
+    sample_rows: int = 4096,
+) -> DataFrame:
+    """``(id_col, n_links, component_id, kept)`` for every row of ``rows``.
+
+    Two vectors link if their cosine, in double precision, is at least
+    ``cosine``. ``n_links`` counts a row's links, ``component_id`` is the
+    smallest id they lead to, and ``kept`` marks the rows that name a component.
+
+    Equal vectors are compared once and counted as often as they occur. The
+    top level of the cover tree splits the rest into balls around at most
+    ``most_balls`` pivots, drawn from about ``sample_rows`` rows; balls that
+    are too far apart are never compared. Balls are cut into parts of about
+    ``part_rows`` rows. Each part grows its tree once and meets each part it may
+    link to in a task of its own, so a task holds two parts whatever the input.
+
+    Vectors that are null, empty or zero or hold null or non-finite numbers link
+    with nothing. Rows with a null id do not either. Vectors of different
+    lengths never link; each length has trees of its own.
+    """
+    rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    sound = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
+    usable = rows.where(F.col("id").isNotNull() & F.coalesce(sound, F.lit(False)))
+    classes = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    length = F.size("vector").alias("length")
+    lengths = [row.length for row in classes.groupBy(length).count().where("count > 1").orderBy("length").collect()]
+    found = [_links(classes.where(length == n), cosine, part_rows, most_balls, sample_rows) for n in lengths]
+    links = reduce(DataFrame.unionAll, found, rows.sparkSession.createDataFrame([], LINKS))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     named = with_component(classes, "id", links.select(F.col("id").alias("a"), F.col("root").alias("b"))).join(counts, "id", "left")
     named = named.select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "component_id")

@@ -78,7 +78,9 @@ def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced; ``SURROGATE_KEY`` in the environment is the secret that decides how."""
-    key = os.environ.get("SURROGATE_KEY", "surrogates").encode()
+    key = os.environ.get("SURROGATE_KEY", "").encode()
+    if not key:
+        raise ValueError("Set SURROGATE_KEY to a secret: whoever knows it can undo the replacements.")
     return with_surrogates(table(spark, tables_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -1,38 +1,5 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-from __future__ import annotations
+from crashlens.session import stored
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder ``spark.checkpoint.dir`` names, which all executors share.
-
-    Where nothing is set, a session on one machine gets a temporary folder;
-    on a cluster that folder would not be shared, so it is an error there.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.split("[")[0] == "local":
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    root = tempfile.mkdtemp(prefix="checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def stored(frame: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
-    """``frame`` written once as a table in the shared folder and read back.
-
-    Later steps read the table, so a lost executor never repeats the work
-    before it. The tables live as long as other checkpoints do. Tables of ids
-    that are written again and again do better with ``snappy``, which needs
-    less memory outside the heap.
-    """
-    spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    frame.write.option("compression", compression).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+__all__ = ["stored"]

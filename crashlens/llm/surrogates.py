@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,13 +30,16 @@ GIVEN_NAMES = [
 ]
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+")
-SECRET = re.compile(r"(?i)\b\w{0,30}(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{6,})")
+SECRET = re.compile(r"(?i)\b\w{0,30}(?:password|passwd|secret|token|api_?key)\s{0,3}([=:])\s{0,3}[\"']?([^\s\"']{6,})")
 ACCESS_KEY = re.compile(r"\bAKIA([0-9A-Z]{16})\b")
 NUMBERS = re.compile(r"[+(\d][\d ().-]{6,}+")
 NAMED = re.compile(r"\b(" + "|".join(TITLES) + r")\.? ([^\W\d_a-z][^\W\d_]+)(?: ([^\W\d_a-z][^\W\d_]+))?")
 ADDRESS = re.compile(r"(?:\d{1,3}\.){3}\d{1,3}(?!\w)")
-PHONE = re.compile(r"(?:\+\d{1,3}[ .-]?|1[ .-])?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)")
-CARD = re.compile(r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)")
+NUMBERED = re.compile(r"(?i)(?:chapter|section|version|release|build|part|article|clause|rule) $")
+# Ten digits in a row, which may be a time stamp, are no phone number.
+PHONE = re.compile(
+    r"(?!\d{10})(?:\+1[ .-]?|1[ .-])?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)|\+(?!1)\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,4}(?!\w)")
+CARD = re.compile(r"(?:(?!1\d{12}(?!\d))\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)")
 ID_NUMBER = re.compile(r"\d{3}-\d{2}-\d{4}(?!\w)")
 
 
@@ -45,31 +49,65 @@ def _luhn(digits: str) -> int:
     return -sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
+def _names(text: str) -> Iterator[tuple[int, int, str]]:
+    """Names after a form of address, and wherever else they stand in the text."""
+    kinds = {}
+    for m in NAMED.finditer(text):
+        kinds.setdefault(m[2], "given_" + TITLES[m[1]] if m[3] else "family")
+        if m[3]:
+            kinds.setdefault(m[3], "family")
+    if kinds:
+        # Scripts without upper case may write words without blanks between them.
+        written = [rf"\b{name}\b" if name.lower() != name.upper() else name for name in sorted(kinds, key=len, reverse=True)]
+        yield from ((*m.span(), kinds[m[0]]) for m in re.finditer("|".join(written), text))
+
+
+@cache
+def _neighbours(block: int, lower: bool) -> str:
+    """The letters of one case among 64 characters, for scripts without an alphabet above."""
+    letters = [chr(c) for c in range(64 * block, 64 * block + 64) if chr(c).isalpha() and chr(c).islower() == lower]
+    return "".join(c for c in letters if c.upper().lower() == c)
+
+
+def _alphabet(letter: str, alphabets: list[str]) -> str | None:
+    found = next((a for a in alphabets if letter in a), None)
+    if found or alphabets is not ALPHABETS or not letter.isalpha():
+        return found
+    near = _neighbours(ord(letter) // 64, letter.islower())
+    return near if letter in near else None
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str]]:
     """``(start, end, kind)`` of personal data and secrets in a text, which may overlap."""
     if "@" in text:
         yield from ((*m.span(), "email") for m in EMAIL.finditer(text))
     if "=" in text or ":" in text:
-        yield from ((*m.span(1), "secret") for m in SECRET.finditer(text))
+        # After a colon, letters alone are an ordinary word.
+        yield from ((*m.span(2), "secret") for m in SECRET.finditer(text) if m[1] == "=" or not m[2].strip(".,;!?").isalpha())
     if "AKIA" in text:
         yield from ((*m.span(1), "secret") for m in ACCESS_KEY.finditer(text))
     if any(title in text for title in TITLES):
-        for m in NAMED.finditer(text):
-            yield *m.span(2), "given_" + TITLES[m[1]] if m[3] else "family"
-            if m[3]:
-                yield *m.span(3), "family"
+        yield from _names(text)
     for run in NUMBERS.finditer(text):
         at = run.start()
         while at < run.end():
             for kind, pattern in (("ip", ADDRESS), ("card", CARD), ("phone", PHONE), ("id_number", ID_NUMBER)):
                 m = None if at and (text[at - 1].isalnum() or text[at - 1] in "._") else pattern.match(text, at)
-                if m and (kind != "ip" or all(int(part) < 256 for part in m[0].split("."))):
+                if m and kind == "ip" and (max(map(int, m[0].split("."))) > 255 or NUMBERED.search(text, max(0, at - 12), at)):
+                    at = m.end() - 1
+                    break
+                if m:
                     yield *m.span(), kind
                     at = m.end() - 1
                     break
             at += 1
 
 
+def _abroad(phone: str) -> bool:
+    """Whether a phone number starts with a country code other than 1."""
+    return phone.startswith("+") and not phone.startswith("+1")
+
+
 class Surrogates:
     """Keyed one-to-one replacements.
 
@@ -103,7 +141,7 @@ class Surrogates:
     def letters(self, kind: str, text: str, alphabets: list[str] = ALPHABETS) -> str:
         """Digits and letters replaced within their alphabets, case and all else kept."""
         low = text.lower() if len(text.lower()) == len(text) else text
-        places = [(i, next((a for a in alphabets if c in a), None)) for i, c in enumerate(low)]
+        places = [(i, _alphabet(c, alphabets)) for i, c in enumerate(low)]
         places = [(i, a) for i, a in places if a]
         moved = self._moved(kind, [a.index(low[i]) for i, a in places], [len(a) for _, a in places])
         result = list(text)
@@ -134,7 +172,9 @@ class Surrogates:
             return ".".join(map(str, self._until(usable, kind, [int(part) for part in value.split(".")], [256] * 4)))
         if kind in ("phone", "card", "id_number"):
             digits = re.sub(r"\D", "", value)
-            if kind == "phone":
+            if kind == "phone" and _abroad(value):
+                new = digits[:2] + "".join(map(str, self._moved("abroad", [*map(int, digits[2:])], [10] * (len(digits) - 2))))
+            elif kind == "phone":
                 ahead, own = digits[:-10], digits[-10:]
                 moved = self._until(lambda v: v[0] > 1 and v[3] > 1, kind, [*map(int, own)], [10] * 10)
                 new = ahead + "".join(map(str, moved))
@@ -177,7 +217,8 @@ def shared_surrogates(docs: DataFrame, surrogates: Surrogates, text_col: str = "
         if kind == "ip":
             return ".".join(str(int(part)) for part in value.split("."))
         if kind in ("phone", "card", "id_number"):
-            return "".join(str(int(digit)) for digit in re.sub(r"\D", "", value))
+            sign = "+" if kind == "phone" and _abroad(value) else ""
+            return sign + "".join(str(int(digit)) for digit in re.sub(r"\D", "", value))
         return value.lower() if kind == "email" else value
 
     @F.pandas_udf("array<struct<kind: string, value: string, surrogate: string>>")
@@ -192,8 +233,8 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
     """``docs`` with personal data in ``text_col`` replaced, and ``n_replaced``.
 
     E-mail and network addresses, phone, card and identity numbers, passwords,
-    tokens and keys, and names after a form of address get replacements that
-    ``key`` decides: the same kind, script, gender, case and format, the same
+    tokens and keys, and names that stand after a form of address anywhere in
+    the text get replacements that ``key`` decides: the same kind, script, gender, case and format, the same
     one wherever the value occurs, and never one for two values. All distinct
     values are checked for that; if two shared a surrogate, all would be drawn anew.
 

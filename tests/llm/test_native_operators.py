@@ -1,11 +1,13 @@
 """Sketches, chat windows and source mixing against plain readings of their rules."""
 
 import hashlib
+import os
 import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crashlens.llm import chat, sketches
 from crashlens.llm.mixing import mix, node_budgets
@@ -64,7 +66,7 @@ def test_chat_windows_read_back_whole(spark):
         rows += [(conv, i, role, text) for i, (role, text) in enumerate(talk)]
     rng.shuffle(rows)
     frame = spark.createDataFrame([(*r, 0) for r in rows], "conv_id long, turn long, role string, text string, window int").repartition(5)
-    windows = chat.format_windows(frame, budget=300, history=80).cache()
+    windows = chat.format_windows(frame, budget=900, history=200).cache()
     talks = defaultdict(list)
     for conv, turn, role, text in sorted(rows, key=lambda r: (r[0], -1 if r[1] is None else r[1], r[2] or "", r[3] or "")):
         talks[conv].append((role or "", text or ""))
@@ -80,7 +82,7 @@ def test_chat_windows_read_back_whole(spark):
     for (conv, window), row in sizes.items():
         if window and talks[conv][0][0] == "system":
             assert row.text.startswith('<turn role="system">')
-        assert len(row.text.split()) <= 300 or row.text.count("</turn>") - row.n_repeated == 1
+        assert len(row.text.encode()) <= 900 or row.text.count("</turn>") - row.n_repeated == 1
 
     digests = {r.conv_id: r for r in chat.conversation_digests(frame).collect()}
     for conv, talk in talks.items():
@@ -92,6 +94,21 @@ def test_chat_windows_read_back_whole(spark):
     assert [r.turns_sha256 for r in chat.conversation_digests(unnamed).collect()] == [digests[10].turns_sha256]
 
 
+def test_chat_windows_keep_to_the_budget_in_any_language(spark):
+    # Made-up turns: long and short ones in Chinese, English and symbols.
+    rng = random.Random(9)
+    texts = ["漢字仮名交じり文" * 15, "short", "a few plain words " * 20, "🙂🙃" * 25, "x"]
+    rows = [(conv, i, ("user", "assistant")[i % 2], rng.choice(texts)) for conv in range(20) for i in range(30)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=2048, history=300).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    several = [w for w in windows if w.text.count("</turn>") - w.n_repeated > 1]
+    assert len(several) > len(windows) / 2
+    assert max(len(tokenizer.encode(w.text, add_special_tokens=False).ids) for w in several) <= 2048
+    # A window repeats all turns that fit into its history, from however many windows.
+    told = {(w.conv_id, w.window): w for w in windows}
+    assert all(w.n_repeated for w in windows if w.window and told[w.conv_id, w.window - 1].text.endswith("short</turn>\n"))
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("a", "x", 10.0), ("a", "y", 1000.0), ("b", "x", 5.0), ("b", "y", 5.0), ("c", "x", 1000.0)], "top string, leaf string, capacity double")
