@@ -44,6 +44,7 @@ from crashlens.plans import (
     reports,
     revisions,
     safety,
+    streets,
     trends,
     weather,
 )
@@ -60,7 +61,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     fn.__name__: fn
     for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, factors, revisions, safety,
-                   current_counts, file_reports, followups, hotspots, weather)
+                   current_counts, file_reports, followups, hotspots, streets, weather)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__
