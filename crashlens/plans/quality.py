@@ -3,8 +3,8 @@
 Profiling, de-duplication and zero fill, missing-value reports, validation
 rules with a quarantine, ID revision analysis and the partitioned columnar
 store. Whole-row comparisons treat NULL as equal to NULL and NaN as equal
-to NaN. Jobs that only count key each row by a SHA-256 digest of its
-content, so their shuffles carry 32 bytes per distinct row; jobs that return
+to NaN. Jobs that only count key each row by two 64-bit hashes of its
+content, so their shuffles carry 16 bytes per distinct row; jobs that return
 rows group on the columns themselves. Either way identical copies collapse
 inside each task before the shuffle, so a row repeated a million times costs
 one row per task.

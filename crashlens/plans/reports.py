@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import day_night, hour_of_day, percent_label, ratio, row_sum, wall_clock
+from crashlens.operators import drop_missing as without_missing
 from crashlens.operators import share_of_total, share_within, top_k_counts
 from crashlens.plans.sql import wall_clock_sql
 from crashlens.sources.tables import read_accidents
@@ -43,7 +44,7 @@ def top_weather(accidents: DataFrame, k: int = 30, drop_missing: bool = False) -
     chart shows it, so ``k - 1`` rows remain when NULL was among the top.
     """
     top = top_k_counts(accidents.select("Weather_Condition"), "Weather_Condition", k)
-    return top.where(F.col("Weather_Condition").isNotNull()) if drop_missing else top
+    return without_missing(top) if drop_missing else top
 
 
 def top_cities_report(spark: SparkSession, tables_dir: str) -> DataFrame:

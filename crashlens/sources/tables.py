@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.sources.export_lines import MISSING_TOKENS
 from crashlens.sources.readers import read_csv_typed, read_lines
 from crashlens.sources.schemas import ACCIDENT_SCHEMA, CSV_LINES_SCHEMA, FEED_SCHEMA
+from crashlens.sources.sinks import EXACT_CSV_OPTIONS
 
 ACCIDENTS = "accidents"
 FEED = "accident_feed"
@@ -41,7 +43,7 @@ def read_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     exported = _other_form(spark, tables_dir, ACCIDENTS, "csv")
     if exported:
-        return read_csv_typed(spark, exported, ACCIDENT_SCHEMA)
+        return read_csv_typed(spark, exported, ACCIDENT_SCHEMA, [*MISSING_TOKENS, EXACT_CSV_OPTIONS["nullValue"]])
     return spark.read.schema(ACCIDENT_SCHEMA).parquet(table_path(tables_dir, ACCIDENTS))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.time import as_instant, as_wall_clock, wall_micros
-from crashlens.operators import key_order, share_of_total, stack_offsets
+from crashlens.operators import keep_keys, key_order, share_of_total, stack_offsets
 from crashlens.session import new_checkpoint
 from crashlens.sources.tables import is_directory
 from crashlens.streaming.decode import accepted_events, rejected_messages
@@ -328,7 +328,7 @@ def city_leaderboard(snapshot: DataFrame, k: int = 10) -> DataFrame:
         snapshot.where(F.col("City").isNotNull()).groupBy("City").agg(F.sum("Count").alias("total"))
     )
     top = totals.orderBy(F.desc("total"), F.asc("City")).limit(k).select("City")
-    kept = snapshot.join(F.broadcast(top), "City", "left_semi")
+    kept = keep_keys(snapshot, top, "City")
     return stack_offsets(kept, "City", [F.asc_nulls_last("Severity")], "Count").select(
         "City", "Severity", "Count", "stack_offset"
     )

@@ -96,3 +96,10 @@ def test_line_jobs_read_text_files(spark, scratch):
         file.write("\n".join([header, "A-1,S1,2,x", "A-2,S1,3,x", "A-3,S1,2,x", ""]))
     shares = {r.Severity: r[1] for r in jobs.JOBS["severity_share_from_lines"](spark, tables).collect()}
     assert shares == {"2": 2, "3": 1}
+
+
+def test_missing_cities_survive_a_csv_table(spark, tmp_path):
+    accidents = spark.createDataFrame([("1", None), ("2", "A")], "ID string, City string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in ACCIDENT_SCHEMA.fields if f.name not in accidents.columns]
+    write_csv(accidents.select("*", *missing).select(*ACCIDENT_SCHEMA.names), f"{tmp_path}/accidents.csv")
+    assert {r.ID: r.City for r in read_accidents(spark, str(tmp_path)).select("ID", "City").collect()} == {"1": None, "2": "A"}
