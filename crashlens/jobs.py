@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import (
     breakdowns,
+    combinations,
     current_counts,
     estimates,
     exports,
@@ -45,6 +46,7 @@ from crashlens.plans import (
     revisions,
     safety,
     streets,
+    trend_changes,
     trends,
     weather,
 )
@@ -61,7 +63,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     fn.__name__: fn
     for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, factors, revisions, safety,
-                   current_counts, file_reports, followups, hotspots, streets, weather)
+                   combinations, current_counts, file_reports, followups, hotspots, streets, trend_changes, weather)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("accidents", "accident_feed", "accident_csv_lines", "accident_changes", "accident_export_files")
+TABLES = ("accidents", "accident_feed", "accident_csv_lines", "accident_changes", "accident_export_files", "accident_investigations")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
