@@ -17,11 +17,6 @@ from crashlens.llm.storage import stored
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 
-# Countries' address suffixes and the language most of their pages are in.
-SUFFIX_LANGUAGES = {
-    "at": "de", "ar": "es", "cl": "es", "co": "es", "de": "de", "es": "es", "fr": "fr", "ie": "en",
-    "mx": "es", "nz": "en", "pe": "es", "uk": "en", "us": "en",
-}
 HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav|footer)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
 
 
@@ -96,29 +91,34 @@ def _normal(values: Column) -> Column:
     return F.transform(raised, lambda v: v / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
 
 
-def host_priors(votes: DataFrame, size: int, strength: float = 10.0) -> DataFrame:
-    """``(_host, _prior)`` from ``votes (_suffix, _domain, _host, _votes)``, a language distribution per row.
+def host_votes(votes: DataFrame, size: int) -> DataFrame:
+    """``(host, levels)``: the summed ``votes`` of all pages and of a host's suffix, domain and own pages, in this order.
 
-    Votes are summed per host. A host's distribution leans on its domain's
-    as if that were ``strength`` further pages, the domain's on its suffix's
-    and the suffix's on that of all pages.
+    ``votes`` has columns ``suffix``, ``domain``, ``host`` and ``votes``, a language distribution of ``size`` per page.
     """
-    sums = [F.sum(F.col("_votes")[i]).alias(f"v{i}") for i in range(size)]
-    hosts = votes.groupBy("_suffix", "_domain", "_host").agg(*sums)
-    hosts = stored(hosts.select("_suffix", "_domain", "_host", F.array(*[f"v{i}" for i in range(size)]).alias("_votes")), "hosts")
-    smoothed = hosts.groupBy().agg(*sums).select(F.array(*[(F.coalesce(f"v{i}", F.lit(0.0)) + 1) for i in range(size)]).alias("all"))
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    whole = (smoothed.select(F.transform("all", lambda v: v / total(F.col("all"))).alias("p")).first() or [[]])[0]
-    prior, keys = F.array(*[F.lit(float(p)) for p in whole]), []
-    above = None
-    for key in ("_suffix", "_domain", "_host"):
-        level = hosts.groupBy(*keys, key).agg(*sums)
-        if above is not None:
-            level, prior = level.join(above, keys), F.col("_prior")
-        own = F.array(*[f"v{i}" for i in range(size)])
-        keys = [*keys, key]
-        above = level.select(*keys, F.zip_with(own, prior, lambda v, p: (v + strength * p) / (total(own) + strength)).alias("_prior"))
-    return above
+    sums = F.array(*[F.coalesce(F.sum(F.col("votes")[i]), F.lit(0.0)) for i in range(size)]).alias("votes")
+    hosts = stored(votes.groupBy("suffix", "domain", "host").agg(sums), "hosts")
+    every = hosts.agg(sums).first().votes
+    levels, keys = hosts.select("suffix").distinct().withColumn("levels", F.array(F.lit(every).cast("array<double>"))), []
+    for key in ("suffix", "domain", "host"):
+        level = hosts.groupBy(*keys, key).agg(sums)
+        levels = level.join(levels, keys or key).select(*keys, key, F.concat("levels", F.array("votes")).alias("levels"))
+        keys.append(key)
+    return levels.select("host", "levels")
+
+
+def prior_without(own: Column, levels: Column, size: int, strength: float = 10.0) -> Column:
+    """The languages to expect of a page by all pages but itself.
+
+    Each of the ``levels`` leans on the wider one before it as if that were
+    ``strength`` further pages, the first on all languages alike.
+    """
+    def narrowed(wider: Column, votes: Column) -> Column:
+        others = F.zip_with(votes, own, lambda v, o: F.greatest(v - o, F.lit(0.0)))
+        pages = F.aggregate(others, F.lit(strength), lambda a, b: a + b)
+        return F.zip_with(others, wider, lambda v, p: (v + strength * p) / pages)
+
+    return F.aggregate(levels, F.array_repeat(F.lit(1 / size), size), narrowed)
 
 
 def identify(
@@ -127,14 +127,16 @@ def identify(
     """``rows`` with ``language`` and ``confidence``.
 
     Adds up, as log-probabilities, what the text's trigrams say, the
-    ``declared`` language (right nine times in ten), the country suffix of
-    ``address``, and what other pages of its host, domain and suffix are in.
+    ``declared`` language (right nine times in ten), and what the other pages
+    of the ``address``'s host, domain and suffix are in. A declared code counts
+    as a whole, or else by its part before the region: ``en-US`` is ``en``.
     ``markup`` says that the text is HTML. A text without letters has
     language ``und``; so has one that fits random letters better than any
     known language. Null evidence counts for nothing; a null address shares
-    the prior of all such rows. Columns named like the results are replaced.
+    the prior of all such rows. Repeated rows are pages of their own. Columns
+    named like the results are replaced, all others kept whatever their names.
     """
-    languages, known = model.languages, model.languages[:-1]
+    languages, known = model.languages, [lang.lower() for lang in model.languages[:-1]]
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<double>")
@@ -142,27 +144,24 @@ def identify(
         return pd.Series([shared.value.scores(visible_text(t) if markup and t else t) for t in texts])
 
     host = F.lower(F.coalesce(F.nullif(F.regexp_extract(address, r"^(?:\w+://)?([^/:?#]+)", 1), F.lit("")), F.lit("")))
+    code = F.lower(F.trim(declared))
+    code = F.when(code.isin(known), code).otherwise(F.regexp_extract(code, "^[a-z]+", 0))
     kept = [c for c in rows.columns if c not in ("language", "confidence")]
-    scored = rows.select(*kept, host.alias("_host"), F.lower(F.substring(declared, 1, 2)).alias("_declared"), text_scores(text_col).alias("_text"))
-    scored = scored.withColumn("_suffix", F.substring_index("_host", ".", -1)).withColumn("_domain", F.substring_index("_host", ".", -2))
-    priors = stored(host_priors(scored.select("_suffix", "_domain", "_host", _normal(F.col("_text")).alias("_votes")), len(languages)), "priors")
-
-    def agreement(said: Column, right: float) -> Column:
-        """Log-probability of naming ``said`` under each language."""
-        wrong = (1 - right) / max(1, len(known) - 1)
-        odds = [F.log(F.when(said == lang, right).otherwise(wrong)) for lang in known] + [F.log(F.lit(1 / max(1, len(known))))]
-        return F.when(said.isin(known), F.array(*odds)).otherwise(F.array(*[F.lit(0.0)] * len(languages)))
-
-    by_suffix = F.create_map(*[F.lit(part) for pair in SUFFIX_LANGUAGES.items() for part in pair])
-    joined = scored.join(priors.select("_host", "_prior"), "_host")
-    evidence = joined.withColumn("_declared", agreement(F.col("_declared"), 0.9)).withColumn("_suffix", agreement(F.try_element_at(by_suffix, F.col("_suffix")), 0.8))
+    scored = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), host.alias("host"), code.alias("declared"), text_scores(text_col).alias("text"))
+    votes = scored.select(F.substring_index("host", ".", -1).alias("suffix"), F.substring_index("host", ".", -2).alias("domain"), "host", _normal(F.col("text")).alias("votes"))
+    levels = stored(host_votes(votes, len(languages)), "priors")
+
+    wrong = 0.1 / max(1, len(known) - 1)
+    odds = [F.log(F.when(F.col("declared") == lang, 0.9).otherwise(wrong)) for lang in known] + [F.log(F.lit(1 / max(1, len(known))))]
+    said = F.when(F.col("declared").isin(known), F.array(*odds)).otherwise(F.array(*[F.lit(0.0)] * len(languages)))
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    fused = add(add(F.col("_text"), F.transform("_prior", lambda p: F.log(p))), add(F.col("_declared"), F.col("_suffix")))
-    result = evidence.withColumn("_fused", fused).withColumn("_p", _normal(F.col("_fused")))
-    best = F.array_position("_p", F.array_max("_p")).cast("int")
-    empty = F.array_max("_text") == F.array_min("_text")
+    prior = prior_without(_normal(F.col("text")), F.col("levels"), len(languages))
+    result = scored.join(levels, "host").withColumn("fused", add(add(F.col("text"), F.transform(prior, lambda p: F.log(p))), said))
+    result = result.withColumn("p", _normal(F.col("fused")))
+    best = F.array_position("p", F.array_max("p")).cast("int")
+    empty = F.array_max("text") == F.array_min("text")
     return result.select(
-        *kept,
+        *[F.col("row")[c].alias(c) for c in kept],
         F.when(empty, UNKNOWN).otherwise(F.element_at(F.array(*map(F.lit, languages)), best)).alias("language"),
-        F.when(empty, 0.0).otherwise(F.array_max("_p")).alias("confidence"),
+        F.when(empty, 0.0).otherwise(F.array_max("p")).alias("confidence"),
     )
