@@ -39,6 +39,7 @@ from crashlens.plans import (
     feed,
     file_reports,
     followups,
+    forecasts,
     hotspots,
     models,
     quality,
@@ -46,6 +47,7 @@ from crashlens.plans import (
     revisions,
     safety,
     streets,
+    stretches,
     trend_changes,
     trends,
     weather,
@@ -63,7 +65,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     fn.__name__: fn
     for module in (reports, breakdowns, trends, quality, exports, feed, estimates, models, factors, revisions, safety,
-                   combinations, current_counts, file_reports, followups, hotspots, streets, trend_changes, weather)
+                   combinations, current_counts, file_reports, followups, forecasts,
+                   hotspots, streets, stretches, trend_changes, weather)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__
