@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -16,8 +17,12 @@ from crashlens.llm.storage import stored
 RADII = (1.0, 0.5, 0.25)
 LEVELS = len(RADII)
 LINKS = "id long, links long, root long"
+TREES = "part int, ball int, near array<boolean>, ids binary, copies binary, points binary, holders binary"
 STRIP = 1024
 
+# A task gets its pairs of parts in one batch of about this size, or a single pair if that is larger.
+TASK_BYTES = 64 << 20
+
 
 def unit(vectors: Iterable) -> np.ndarray:
     """Vectors in double precision, scaled to length 1."""
@@ -143,45 +148,56 @@ def _parts(classes: DataFrame, part_rows: int, most_balls: int, sample_rows: int
     return rows.select("id", "vector", "copies", "ball", part.cast("int").alias("part")), first, near
 
 
-def _links(classes: DataFrame, cosine: float, part_rows: int, most_balls: int, sample_rows: int) -> DataFrame:
+def _meetings(trees: DataFrame, total: int, together: int) -> DataFrame:
+    """Every two parts that may link, and each part with itself, in one row.
+
+    Tasks read the parts where they lie, ``together`` of them a side. So each
+    part is written once, however many others it meets.
+    """
+    dealt = trees.repartitionById(-(-total // together), F.floor(F.col("part") / together).cast("int"))
+    others = dealt.select([F.col(name).alias(f"other_{name}") for name in dealt.columns])
+    return dealt.hint("shuffle_replicate_nl").join(others, F.expr("part <= other_part AND near[other_ball]"))
+
+
+def _links(classes: DataFrame, length: int, cosine: float, part_rows: int, most_balls: int, sample_rows: int) -> DataFrame:
     """``(id, links, root)``: how many vectors each class links with, and rows that tie linked classes together."""
-    parts, first, near = _parts(classes, part_rows, most_balls, sample_rows)
-    limit, total = float(np.sqrt(2 - 2 * cosine)) + 1e-3, int(first[-1])
+    parts, first, apart = _parts(classes.where(F.size("vector") == length), part_rows, most_balls, sample_rows)
+    near = apart <= float(np.sqrt(2 - 2 * cosine)) + 1e-3
 
     def planted(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("id")
-        return part.assign(holders=list(grow(unit(part["vector"]))))
+        points, ball = unit(part["vector"]), part["ball"].iloc[0]
+        packed = [column.tobytes() for column in (part["id"].to_numpy(), part["copies"].to_numpy(), points, grow(points))]
+        return pd.DataFrame([(part["part"].iloc[0], ball, near[ball].tolist(), *packed)])
+
+    def side(pair: dict, prefix: str) -> tuple[np.ndarray, np.ndarray, Tree]:
+        ids, copies = (np.frombuffer(pair[prefix + name], np.int64) for name in ("ids", "copies"))
+        points, holders = np.frombuffer(pair[prefix + "points"]), np.frombuffer(pair[prefix + "holders"], np.int32)
+        return ids, copies, Tree(points.reshape(len(ids), length), holders.reshape(len(ids), LEVELS))
+
+    def linked(pair: dict) -> pd.DataFrame:
+        alone = pair["part"] == pair["other_part"]
+        ids, copies, trees = zip(*[side(pair, prefix) for prefix in ([""] if alone else ["", "other_"])], strict=True)
+        links = [np.zeros(len(i), np.int64) for i in ids]
+        found = [pd.DataFrame({"id": [], "links": [], "root": []})]
+        for left, right in close_points(trees[0], trees[-1], cosine):
+            if alone:
+                left, right = left[left != right], right[left != right]
+            else:
+                np.add.at(links[1], right, copies[0][left])
+            np.add.at(links[0], left, copies[-1][right])
+            nodes, roots = _tied(ids[0][left], ids[-1][right])
+            found.append(pd.DataFrame({"id": nodes, "links": 0, "root": roots}))
+        found += [pd.DataFrame({"id": i[n > 0], "links": n[n > 0]}) for i, n in zip(ids, links, strict=True)]
+        return pd.concat(found).astype({"id": "int64", "links": "int64", "root": "Int64"})
 
     def met(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for table in tables:
-            for ball, group in table.groupby("ball"):
-                partners = np.concatenate([np.arange(first[b], first[b + 1]) for b in np.flatnonzero(near[ball] <= limit)])
-                for partner in partners:
-                    low, high = np.minimum(group["part"], partner), np.maximum(group["part"], partner)
-                    yield group.assign(meeting=low.astype("int64") * total + high)[["meeting", "part", "id", "vector", "copies", "holders"]]
-
-    def linked(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        sides = [side.sort_values("id") for _, side in group.groupby("part")]
-        alone = key[0] // total == key[0] % total
-        found = [pd.DataFrame({"id": [], "links": [], "root": []})]
-        if alone or len(sides) == 2:
-            trees = [Tree(unit(side["vector"]), np.stack(side["holders"])) for side in sides]
-            ids, copies = [side["id"].to_numpy() for side in sides], [side["copies"].to_numpy() for side in sides]
-            links = [np.zeros(len(side), np.int64) for side in sides]
-            for left, right in close_points(trees[0], trees[-1], cosine):
-                if alone:
-                    left, right = left[left != right], right[left != right]
-                else:
-                    np.add.at(links[1], right, copies[0][left])
-                np.add.at(links[0], left, copies[-1][right])
-                nodes, roots = _tied(ids[0][left], ids[-1][right])
-                found.append(pd.DataFrame({"id": nodes, "links": 0, "root": roots}))
-            found += [pd.DataFrame({"id": i[n > 0], "links": n[n > 0]}) for i, n in zip(ids, links, strict=True)]
-        return pd.concat(found).astype({"id": "int64", "links": "int64", "root": "Int64"})
+            yield from map(linked, table.to_dict("records"))
 
-    grown = parts.groupBy("part").applyInPandas(planted, "id long, vector array<double>, copies long, ball int, part int, holders array<int>")
-    meetings = grown.mapInPandas(met, "meeting long, part int, id long, vector array<double>, copies long, holders array<int>")
-    return stored(meetings.groupBy("meeting").applyInPandas(linked, LINKS), "links")
+    trees = stored(parts.groupBy("part").applyInPandas(planted, TREES), "trees")
+    together = max(1, isqrt(TASK_BYTES // (2 * part_rows * (8 * length + 28))))
+    return stored(_meetings(trees, int(first[-1]), together).mapInPandas(met, LINKS), "links")
 
 
 def near_duplicate_vectors(
@@ -203,8 +219,9 @@ def near_duplicate_vectors(
     top level of the cover tree splits the rest into balls around at most
     ``most_balls`` pivots, drawn from about ``sample_rows`` rows; balls that
     are too far apart are never compared. Balls are cut into parts of about
-    ``part_rows`` rows. Each part grows its tree once and meets each part it may
-    link to in a task of its own, so a task holds two parts whatever the input.
+    ``part_rows`` rows. Each part grows its tree once, is stored once and meets
+    each part it may link to; a task holds a few parts whatever the input. So
+    disk and shuffles grow with the rows, even where all parts must meet.
 
     Vectors that are null, empty or zero or hold null or non-finite numbers link
     with nothing. Rows with a null id do not either. Vectors of different
@@ -216,7 +233,7 @@ def near_duplicate_vectors(
     classes = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     length = F.size("vector").alias("length")
     lengths = [row.length for row in classes.groupBy(length).count().where("count > 1").orderBy("length").collect()]
-    found = [_links(classes.where(length == n), cosine, part_rows, most_balls, sample_rows) for n in lengths]
+    found = [_links(classes, n, cosine, part_rows, most_balls, sample_rows) for n in lengths]
     links = reduce(DataFrame.unionAll, found, rows.sparkSession.createDataFrame([], LINKS))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     named = with_component(classes, "id", links.select(F.col("id").alias("a"), F.col("root").alias("b"))).join(counts, "id", "left")
