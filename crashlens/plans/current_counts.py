@@ -2,55 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crashlens.functions import ratio
 from crashlens.functions.time import wall_micros
 from crashlens.session import new_checkpoint
 from crashlens.sources.schemas import CHANGE_SCHEMA
 from crashlens.sources.tables import exists, read_accidents, stream_table
-from crashlens.streaming.live import Sink, read_state, run_to_end
+from crashlens.streaming.live import read_state, run_to_end, state_batches
 
 COUNTS = "City string, Severity int, n long"
-LATEST = "revised long, change_id long, action string, severity int"
-REVISION = "ID string, old_action string, old_severity int, new_action string, new_severity int"
-
-
-def _revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a batch of changes makes of one accident, given the latest change before."""
-    old = tuple(state.get) if state.exists else (None, None, None, None)
-    latest = old
-    for changes in batches:
-        last = changes.sort_values(["revised", "change_id"]).iloc[-1]
-        if latest[0] is None or (last.revised, last.change_id) > latest[:2]:
-            latest = int(last.revised), int(last.change_id), last.action, None if pd.isna(last.Severity) else int(last.Severity)
-    if latest != old:
-        state.update(latest)
-    if latest[2:] != old[2:]:
-        names = [part.split()[0] for part in REVISION.split(", ")]
-        yield pd.DataFrame([(*key, *old[2:], *latest[2:])], columns=names).astype({"old_severity": "Int32", "new_severity": "Int32"})
-
-
-def corrections(changes: DataFrame, accidents: DataFrame) -> DataFrame:
-    """Signed counts per City and Severity that a stream of ``changes`` adds to those of ``accidents``.
-
-    The state holds each changed accident's latest change, by the time of the
-    revision and then by its number, so the order of arrival doesn't matter.
-    """
-    known = changes.where(F.col("action").isin("put", "withdraw")).select(
-        "ID", wall_micros("revised_at").alias("revised"), "change_id", "action", "Severity")
-    revised = known.groupBy("ID").applyInPandasWithState(_revise, REVISION, LATEST, "append", GroupStateTimeout.NoTimeout)
-    own = accidents.where("City IS NOT NULL").groupBy("ID", "City", F.col("Severity").alias("own")).agg(F.count(F.lit(1)).alias("rows"))
+NO_CHANGES = "ID string, action string, severity int"
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each changed accident's latest change, by the time of the revision and then by its number, whatever the order of arrival."""
+    known = changes.where(F.col("action").isin("put", "withdraw"))
+    change = F.struct(wall_micros("revised_at").alias("revised"), "change_id", "action", F.col("Severity").alias("severity"))
+    return known.groupBy("ID").agg(F.max(change).alias("latest"))
+
+
+def _changes_after(spark: SparkSession, checkpoint: str, batches: int) -> DataFrame:
+    """``(ID, action, severity)``: the latest change of each accident after so many batches."""
+    if not batches:
+        return spark.createDataFrame([], NO_CHANGES)
+    return read_state(spark, checkpoint, batch=batches - 1).select("ID", "max.action", "max.severity")
+
+
+def corrections(old: DataFrame, new: DataFrame, accidents: DataFrame) -> DataFrame:
+    """What counts per City and Severity gain and lose where accidents' latest changes are ``new`` instead of ``old``."""
+    old = old.select("ID", F.col("action").alias("old_action"), F.col("severity").alias("old_severity"))
+    same = F.col("action").eqNullSafe(F.col("old_action")) & F.col("severity").eqNullSafe(F.col("old_severity"))
+    revised = new.join(old, "ID", "left").where(~same)
+    own = accidents.where("City IS NOT NULL").select("ID", "City", F.col("Severity").alias("own"))
     before = F.when(F.col("old_action").isNull(), F.col("own")).otherwise(F.col("old_severity"))
     moves = F.array(
-        F.when(~F.col("old_action").eqNullSafe("withdraw"), F.struct(before.alias("Severity"), (-F.col("rows")).alias("n"))),
-        F.when(F.col("new_action") == "put", F.struct(F.col("new_severity").alias("Severity"), F.col("rows").alias("n"))))
-    return revised.join(own, "ID").select("City", F.explode(moves).alias("move")).where("move IS NOT NULL").select("City", "move.*")
+        F.when(~F.col("old_action").eqNullSafe("withdraw"), F.struct(before.alias("Severity"), F.lit(-1).alias("n"))),
+        F.when(F.col("action") == "put", F.struct(F.col("severity").alias("Severity"), F.lit(1).alias("n"))))
+    moved = revised.join(own, "ID").select("City", F.explode(moves).alias("move")).where("move IS NOT NULL").select("City", "move.*")
+    return moved.groupBy("City", "Severity").agg(F.sum("n").alias("n"))
 
 
 def report_of(counts: DataFrame) -> DataFrame:
@@ -69,23 +60,30 @@ def city_severity_kept_current(spark: SparkSession, tables_dir: str, checkpoint:
     """Counts and percentages per City and Severity after all changes in ``accident_changes``.
 
     The first run stores the counts of the accident table. Every run takes up
-    the changes that are new to ``checkpoint``, writes the corrections they
-    make and adds them to those before, without counting all accidents again. A
-    revised accident's rows all have its latest severity, a withdrawn one has no
-    rows. The leading cities are stored beside the checkpoint each time.
+    the changes that are new to ``checkpoint`` and corrects the stored counts by
+    them, without counting all accidents again. A revised accident's rows all
+    have its latest severity, a withdrawn one has no rows. The leading cities
+    are stored beside the checkpoint each time.
+
+    The state of the stream holds each accident's latest change. Counts are
+    stored with the number of batches that they include. A run that was stopped
+    before it stored them leaves its changes to the next one.
     """
     checkpoint = checkpoint or new_checkpoint(spark, "city_severity_kept_current")
-    stored, written = f"{checkpoint}-counts", f"{checkpoint}-corrections"
+    stored, latest = f"{checkpoint}-counts", f"{checkpoint}-latest"
     accidents = read_accidents(spark, tables_dir)
-    if not exists(spark, f"{stored}/_SUCCESS"):
+    if not exists(spark, f"{stored}/0/_SUCCESS"):
         counts = accidents.where("City IS NOT NULL").groupBy("City", "Severity").agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(stored)
-    changes = stream_table(spark, tables_dir, "accident_changes", CHANGE_SCHEMA)
-    run_to_end(corrections(changes, accidents), f"{checkpoint}-changes", "append", Sink("parquet", {"path": written}))
-    added = spark.readStream.schema(COUNTS).parquet(written).groupBy("City", "Severity").agg(F.sum("n").alias("n"))
-    run_to_end(added, f"{checkpoint}-sums")
-    sums = read_state(spark, f"{checkpoint}-sums").select("City", "Severity", F.col("sum").alias("n"))
-    report = report_of(spark.read.schema(COUNTS).parquet(stored).unionByName(sums))
+        counts.write.mode("overwrite").parquet(f"{stored}/0")
+    run_to_end(latest_changes(stream_table(spark, tables_dir, "accident_changes", CHANGE_SCHEMA)), latest, "update")
+    oldest, newest = state_batches(spark, latest)
+    included = next((n for n in range(newest + 1, oldest, -1) if exists(spark, f"{stored}/{n}/_SUCCESS")), 0)
+    counts = spark.read.schema(COUNTS).parquet(f"{stored}/{included}")
+    if included <= newest:
+        changed = corrections(_changes_after(spark, latest, included), _changes_after(spark, latest, newest + 1), accidents)
+        counts = counts.unionByName(changed).groupBy("City", "Severity").agg(F.sum("n").alias("n")).where("n > 0")
+        counts.write.mode("overwrite").parquet(f"{stored}/{newest + 1}")
+    report = report_of(spark.read.schema(COUNTS).parquet(f"{stored}/{newest + 1}"))
     leading_cities(report).write.mode("overwrite").parquet(f"{checkpoint}-leading")
     return report
 

@@ -97,14 +97,20 @@ def _state_operator(spark: SparkSession, checkpoint: str, operator: str) -> int:
     return max(ids)
 
 
-def read_state(spark: SparkSession, checkpoint: str, operator: str = "stateStoreSave") -> DataFrame:
-    """The latest committed state of a stateful operator as a table of ``key.*`` and ``value.*``.
+def state_batches(spark: SparkSession, checkpoint: str) -> tuple[int, int]:
+    """The first and the last batch whose state ``checkpoint`` still holds."""
+    return tuple(spark.read.format("state-metadata").load(checkpoint).agg(F.min("minBatchId"), F.max("maxBatchId")).first())
+
+
+def read_state(spark: SparkSession, checkpoint: str, operator: str = "stateStoreSave", batch: int | None = None) -> DataFrame:
+    """The state of a stateful operator after ``batch``, or the latest, as a table of ``key.*`` and ``value.*``.
 
     The state lives in the checkpoint's state store files and is read by the
     executors, partition by partition.
     """
     op = _state_operator(spark, checkpoint, operator)
-    state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+    reader = spark.read.format("statestore").option("operatorId", op)
+    state = (reader if batch is None else reader.option("batchId", batch)).load(checkpoint)
     value_fields = state.schema["value"].dataType.fieldNames() if state.schema["value"].dataType else []
     cols = [F.col("key." + k) for k in state.schema["key"].dataType.fieldNames()]
     cols += [F.col("value." + v) for v in value_fields]

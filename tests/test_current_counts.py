@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from crashlens.plans import current_counts
 from crashlens.sources.schemas import CHANGE_SCHEMA
+from crashlens.sources.tables import stream_table
+from crashlens.streaming.live import run_to_end
 from tests.compare import check_against_sql, duck, rows_equal
 
 
@@ -25,3 +27,16 @@ def test_changes_in_parts_across_restarts(spark, small_dir, tmp_path):
     assert equal, difference
     leading = spark.read.parquet(f"{kept}-leading").collect()
     assert {(r.City, r["count"]) for r in leading} <= {(row[0], row[3]) for row in want} and len(leading) == min(20, len({row[0] for row in want}))
+
+
+def test_changes_taken_up_by_a_stopped_run_count_in_the_next(spark, small_dir, tmp_path, capsys):
+    kept = str(tmp_path / "kept")
+    latest = current_counts.latest_changes(stream_table(spark, small_dir, "accident_changes", CHANGE_SCHEMA))
+    latest.explain()
+    assert "Pandas" not in capsys.readouterr().out
+    run_to_end(latest, f"{kept}-latest", "update")
+    want = duck(small_dir).execute(current_counts.CITY_SEVERITY_KEPT_CURRENT_SQL).fetchall()
+    for _ in range(2):
+        found = current_counts.city_severity_kept_current(spark, small_dir, kept).collect()
+        equal, difference = rows_equal([tuple(r) for r in found], want)
+        assert equal, difference
