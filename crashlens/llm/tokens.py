@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 
-import numpy as np
 import tiktoken
 
 # How byte-level BPE splits a text before merging bytes.
@@ -23,40 +22,21 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class TokenIds(dict):
-    """Token ids as little-endian unsigned 32-bit integers, remembered per word.
+class TokenIds:
+    """Token ids as little-endian unsigned 32-bit integers.
 
-    Merges never cross the start of a word that follows one blank, so a text's
-    ids are its words' ids in a row, and frequent words cost one lookup. The
-    ids equal those of the ``tokenizers`` library without added special
+    The ids equal those of the ``tokenizers`` library without added special
     tokens; special tokens written out in a text keep their own id there too.
+    Each text is encoded in one call. Looking its words up one by one takes
+    longer than merging them again.
     """
 
-    MOST_WORDS = 300_000
-    LONGEST_WORD = 64
-
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         symbols = _byte_symbols()
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         ranks = {bytes(symbols[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
         self.bpe = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.special = re.compile("|".join(map(re.escape, special))) if special else None
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.bpe.encode_ordinary(word), "<u4").tobytes()
-        if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.MOST_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
 
     def encode(self, text: str) -> bytes:
-        if self.special and self.special.search(text):
-            return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes()
-        if LOOSE_BLANK.search(text):
-            words = WORD_START.split(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
-        return b"".join(map(self.__getitem__, words))
+        return self.bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -51,6 +52,20 @@ def test_token_ids_equal_the_tokenizers_library(encode, token_ids, text):
     assert np.frombuffer(token_ids.encode(text), "<u4").tolist() == encode(text)
 
 
+def test_rare_words_take_no_longer_than_encoding_whole_texts(token_ids):
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices("aeiounrstlhd", k=8)) for _ in range(400)) for _ in range(300)]
+
+    def seconds(encode):
+        began = time.process_time()
+        for text in texts:
+            encode(text)
+        return time.process_time() - began
+
+    # The first run also meets each word for the first time.
+    assert seconds(token_ids.encode) < 2 * max(seconds(token_ids.bpe.encode_ordinary) for _ in range(3))
+
+
 def test_packing_places_every_token_once(odd_docs, encode):
     pieces = pack(odd_docs, TOKENIZER, held_tokens=5000).collect()
     docs, sequences = defaultdict(list), defaultdict(list)
