@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from crashlens.llm.tokens import LOOSE_BLANK, WORD_PATTERN, WORD_START
+from crashlens.llm.tokens import WORD_PATTERN
 
 NO_PAIR = 1 << 62
 SHORT_WORD = 64
@@ -85,63 +86,48 @@ class PairRanks:
         self.pairs = np.array([*sorted(found), NO_PAIR], np.int64)
         self.ranks = np.array([*[found[pair] for pair in self.pairs[:-1].tolist()], 0], np.int64)
 
-    def keys(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, leaves: int) -> np.ndarray:
+    def keys(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, places: int) -> np.ndarray:
         """Rank and start position as one number, ``NO_PAIR`` where the two form no token or one is missing (-1)."""
         pair = np.where((left < 0) | (right < 0), -1, left * self.base + right)
         place = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[place] == pair, self.ranks[place] * leaves + start, NO_PAIR)
+        return np.where(self.pairs[place] == pair, self.ranks[place] * places + start, NO_PAIR)
 
 
 def merge_words(words: list[bytes], single: np.ndarray, pairs: PairRanks) -> list[bytes]:
     """The ids of many short words as unsigned 32-bit integers, merged side by side.
 
-    Each row is one word with a segment tree of its own, as in ``merge_word``.
-    ``single`` holds the id of each single byte.
+    Each column is one word and each row a byte position. ``keys`` holds, for
+    each part that starts there, the rank of its pair with the next part; a
+    column's least key is the word's next pair to merge. ``single`` holds the
+    id of each single byte.
     """
     sizes = np.array([*map(len, words)])
     longest = int(sizes.max())
-    leaves = 1 << (longest - 1).bit_length()
-    # Column ``leaves`` lies beyond every word's end; the last one, also -1, stands before its start.
-    parts = np.full((len(words), leaves + 2), -1, np.int64)
-    padded = np.frombuffer(b"".join([word.ljust(longest) for word in words]), np.uint8).reshape(-1, longest)
-    parts[:, :longest] = np.where(np.arange(longest) < sizes[:, None], single[padded], -1)
-    starts = np.arange(leaves)
-    tree = np.full((len(words), 2 * leaves), NO_PAIR)
-    tree[:, leaves:] = pairs.keys(parts[:, :leaves], parts[:, 1 : leaves + 1], starts, leaves)
-    level = leaves
-    while level > 1:
-        tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
-        level //= 2
-    after = np.tile(np.minimum(np.arange(1, leaves + 3), leaves), (len(words), 1))
-    before = np.tile(np.arange(-1, leaves + 1), (len(words), 1))
-
-    def update(rows: np.ndarray, start: np.ndarray, keys: np.ndarray | int) -> None:
-        node = start + leaves
-        tree[rows, node] = keys
-        while node[0] > 1:
-            lower = np.minimum(tree[rows, node], tree[rows, node ^ 1])
-            node = node >> 1
-            tree[rows, node] = lower
-
-    rows = np.arange(len(words))
+    places = 1 << (longest - 1).bit_length()
+    padded = np.frombuffer(b"".join([word.ljust(longest) for word in words]), np.uint8).reshape(-1, longest).T
+    start = np.arange(longest + 2)[:, None]
+    # Row ``longest`` lies beyond every word's end; the last one, also -1, stands before its start.
+    parts = np.full((longest + 2, len(words)), -1, np.int64)
+    parts[:longest] = np.where(start[:longest] < sizes, single[padded], -1)
+    keys = np.full((longest + 2, len(words)), NO_PAIR)
+    keys[: longest - 1] = pairs.keys(parts[: longest - 1], parts[1:longest], start[: longest - 1], places)
+    after, before = np.tile(start + 1, len(words)), np.tile(start - 1, len(words))
     while True:
-        best = tree[rows, 1]
-        rows, best = rows[best != NO_PAIR], best[best != NO_PAIR]
-        if not len(rows):
-            alive = parts >= 0
-            ids, ends = parts[alive].astype(np.uint32).tobytes(), (4 * np.cumsum(alive.sum(1))).tolist()
-            return [ids[first:end] for first, end in zip([0, *ends[:-1]], ends, strict=True)]
-        start = best % leaves
-        absorbed = after[rows, start]
-        end = after[rows, absorbed]
-        parts[rows, start], parts[rows, absorbed] = best // leaves, -1
-        after[rows, start], before[rows, end] = end, start
-        update(rows, absorbed, NO_PAIR)
-        update(rows, start, pairs.keys(parts[rows, start], parts[rows, end], start, leaves))
-        inner = before[rows, start] >= 0
-        rows_in, start, left = rows[inner], start[inner], before[rows, start][inner]
-        if len(rows_in):
-            update(rows_in, left, pairs.keys(parts[rows_in, left], parts[rows_in, start], left, leaves))
+        best = keys.min(axis=0)
+        word = np.flatnonzero(best != NO_PAIR)
+        if not len(word):
+            break
+        merged, start = best[word] // places, best[word] % places
+        absorbed, left = after[start, word], before[start, word]
+        end = after[absorbed, word]
+        parts[start, word], parts[absorbed, word] = merged, -1
+        after[start, word], before[end, word] = end, start
+        keys[absorbed, word] = NO_PAIR
+        keys[start, word] = pairs.keys(merged, parts[end, word], start, places)
+        keys[left, word] = pairs.keys(parts[left, word], merged, left, places)
+    alive = parts.T >= 0
+    ids, ends = parts.T[alive].astype(np.uint32).tobytes(), (4 * np.cumsum(alive.sum(1))).tolist()
+    return [ids[first:end] for first, end in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 class Encoder:
@@ -171,33 +157,58 @@ class Encoder:
                 found |= zip(some, merge_words([word.encode() for word in some], self.single, self.pairs), strict=True)
         return found
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as unsigned 32-bit integers."""
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk of text. Only short chunks are remembered."""
         if len(self.known) > self.MOST_WORDS:
             self.known = {}
-        chunked = [_chunks(text) for text in texts]
-        coded = [[*map(self.known.get, chunks)] for chunks in chunked]
-        new = {chunk for chunks, ids in zip(chunked, coded, strict=True) if None in ids
-               for chunk, known in zip(chunks, ids, strict=True) if known is None}
-        words = {chunk: self.pattern.findall(chunk) for chunk in new}
-        self.known |= self._merged(set().union(*words.values()).difference(self.known))
-        self.known |= {chunk: b"".join([self.known[word] for word in inner]) for chunk, inner in words.items() if len(inner) != 1}
-        return [b"".join([known or self.known[chunk] for chunk, known in zip(chunks, ids, strict=True)] if None in ids else ids)
-                for chunks, ids in zip(chunked, coded, strict=True)]
-
-
-def _chunks(text: str) -> list[str]:
-    """A text cut before single blanks between words, where a word of the pattern always starts."""
-    if LOOSE_BLANK.search(text):
-        return WORD_START.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
-
-
-_LOADED: dict[int, tuple[Encoder, list[bytes]]] = {}
-
-
-def _loaded(lines: bytes) -> tuple[Encoder, list[bytes]]:
+        new = [chunk for chunk in chunks if chunk not in self.known]
+        # Letters after at most one blank are always one word.
+        inner = {chunk: self.pattern.findall(chunk) for chunk in new if not chunk.removeprefix(" ").isalpha()}
+        words = {chunk for chunk in new if chunk not in inner}.union(*inner.values()).difference(self.known)
+        self.known |= self._merged(words)
+        self.known |= {chunk: b"".join([self.known[word] for word in parts]) for chunk, parts in inner.items() if len(parts) != 1}
+        ids = [*map(self.known.__getitem__, chunks)]
+        for chunk in [chunk for chunk in words.union(inner) if len(chunk) > SHORT_WORD]:
+            del self.known[chunk]
+        return ids
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's ids; every different chunk of the texts is looked up once."""
+        chunks, starts = _chunks(texts)
+        found = self._ids(chunks.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        placed = ids.take(chunks.indices)
+        return pa.ListArray.from_arrays(placed.offsets.take(starts), placed.flatten())
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, pa.Array]:
+    """All texts cut before single blanks between words, where a word of the pattern always starts.
+
+    Returns the chunks of all texts in a row, and each text's first chunk with
+    the number of chunks at the end.
+    """
+    split = pc.split_pattern(texts, " ")
+    pieces, firsts = split.flatten(), split.offsets.to_numpy()
+    coded = pieces.dictionary_encode()
+    solid = np.array([piece != "" and piece == piece.strip() for piece in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
+    # Pieces beside other white space stay together with their neighbours.
+    cut = np.append(solid, True)
+    cut[1:-1] &= solid[:-1]
+    cut[firsts] = True
+    cuts = np.flatnonzero(cut)
+    starts = np.searchsorted(cuts, firsts)
+    blank = np.ones(len(cuts) - 1, np.int8)
+    blank[starts[:-1]] = 0
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pieces), " ")
+    chunks = pc.binary_join_element_wise(pa.array(["", " "], joined.type).take(pa.array(blank)), joined, "")
+    return chunks.dictionary_encode(), pa.array(starts)
+
+
+_LOADED: dict[int, tuple[Encoder, pa.Array]] = {}
+
+
+def _loaded(lines: bytes) -> tuple[Encoder, pa.Array]:
     """The worker process's encoder and the bytes of each id, kept between tasks."""
     key = hash(lines)
     if key not in _LOADED:
@@ -206,7 +217,7 @@ def _loaded(lines: bytes) -> tuple[Encoder, list[bytes]]:
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        _LOADED[key] = Encoder(ranks), tokens
+        _LOADED[key] = Encoder(ranks), pa.array(tokens, pa.binary())
     return _LOADED[key]
 
 
@@ -229,14 +240,15 @@ def _replaced(rows: DataFrame, old: str, new: str, kind: T.DataType, ranks_file:
     return rows.select(*[rows[name] for name in others], rows[old]).mapInArrow(convert_all, T.StructType([*fields, T.StructField(new, kind)]))
 
 
-def _ids_of(texts: pa.Array, encoder: Encoder, tokens: list[bytes]) -> pa.Array:
-    found = encoder.encode_all([text or "" for text in texts.to_pylist()])
-    ends = np.cumsum([0, *[len(ids) // 4 for ids in found]], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+def _ids_of(texts: pa.Array, encoder: Encoder, tokens: pa.Array) -> pa.Array:
+    return encoder.encode_all(texts.fill_null(""))
 
 
-def _bytes_of(ids: pa.Array, encoder: Encoder, tokens: list[bytes]) -> pa.Array:
-    return pa.array([b"".join(map(tokens.__getitem__, row or ())) for row in ids.to_pylist()], pa.binary())
+def _bytes_of(ids: pa.Array, encoder: Encoder, tokens: pa.Array) -> pa.Array:
+    ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
+    # Without copying, only ids that are not null can be read as an array.
+    parts = tokens.take(pa.array(ids.flatten().to_numpy(zero_copy_only=True)))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), b"")
 
 
 def encode(rows: DataFrame, ranks_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:

@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 import json
-import re
 
 import tiktoken
 
 # How byte-level BPE splits a text before merging bytes.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# A blank beside other white space or at either end of a text.
-LOOSE_BLANK = re.compile(r"\s | \s|^ | $")
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
-
 
 def _byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in the tokenizer file."""

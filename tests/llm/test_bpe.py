@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -49,3 +51,26 @@ def test_both_ways_of_merging_agree(ranks):
     words = [bytes(draw.choices(b"abcdeingthr \xc3\xa9\xff", k=draw.randint(2, 64))) for _ in range(2000)]
     for word, ids in zip(words, bpe.merge_words(words, encoder.single, pairs), strict=True):
         assert ids == b"".join(i.to_bytes(4, "little") for i in bpe.merge_word(word, ranks))
+
+
+def test_frequent_words_cost_less_than_merging_them_again(ranks, expected):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["the", "and", "of", "house", "street", "river"], k=400)) for _ in range(3000)]
+    column, encoder = pa.array(texts), bpe.Encoder(ranks)
+
+    def seconds(work):
+        taken = []
+        for _ in range(3):
+            began = time.process_time()
+            work()
+            taken.append(time.process_time() - began)
+        return min(taken)
+
+    assert seconds(lambda: bpe._ids_of(column, encoder, None)) < seconds(lambda: [*map(expected, texts)])
+
+
+def test_only_short_chunks_are_remembered(ranks, expected):
+    encoder = bpe.Encoder(ranks)
+    texts = ["漢字" * 2000 + " short", "x" * 900, "a\n b  c\t " * 50]
+    assert encoder.encode_all(pa.array(texts)).to_pylist() == [*map(expected, texts)]
+    assert max(map(len, encoder.known)) <= bpe.SHORT_WORD
