weather_at_accident_time: fill gaps without joining all accidents again

Symptom: 319 MB of shuffles for 82 MB of accidents.
Evidence: every observation was sent twice, once for its own six hours and once for the next, with its time repeated beside each of eight values (195 MB). A join on a row number then sorted and sent all accidents again to pick up their values (80 MB).
Fix: accidents with gaps take their ID and own values along and are complete after the window; all others are read from the stored rows and never sent. Slices are four times as long, so only a quarter of them lies close enough to the next slice for an observation to be sent twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 584 s, shuffle 3.27 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.67 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 2394 -> 2005 s, shuffle 18.58 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 4.00 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 631 -> 631 s, shuffle 3.16 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.numbers import is_missing
@@ -23,31 +23,36 @@ def weather_completed(accidents: DataFrame, hours: int = 6) -> DataFrame:
     Of several at that time the smallest counts. Filled values are no
     observations. A row without station or start time keeps its gaps.
 
-    Accidents and observations of a station are put in order of time together,
-    and each accident takes the last value before it. They meet in slices of
-    ``hours``, each holding the slice before it too, so a station is spread
-    over as many tasks as it has slices.
+    Accidents with gaps and observations of a station are put in order of time
+    together, and each accident takes the last values before it. They meet in
+    slices of four times ``hours``, so a station is spread over as many tasks
+    as it has slices. An observation is also in the next slice if it can still
+    complete accidents there. Other accidents stay where they are.
     """
     span = hours * HOUR_MICROS
     known = [F.when(~is_missing(name, accidents.schema[name].dataType), F.col(name)).alias(name) for name in WEATHER]
     rows = stored(accidents.select(
-        F.monotonically_increasing_id().alias("row"), "ID", "Airport_Code", *known,
+        "ID", "Airport_Code", *known,
         wall_micros(wall_clock("Start_Time")).alias("start"), wall_micros(wall_clock("Weather_Timestamp")).alias("seen")), "weather_rows")
 
-    values = [F.min(name).alias(name) for name in WEATHER]
+    def slice_of(moment: Column) -> Column:
+        return F.floor(moment / (4 * span)).cast("long")
+
+    at, values = F.col("at"), [F.min(name).alias(name) for name in WEATHER]
     observed = rows.where("Airport_Code IS NOT NULL AND seen IS NOT NULL").groupBy("Airport_Code", F.col("seen").alias("at")).agg(*values)
-    slice_ = F.floor(F.col("at") / span).cast("long")
-    observed = observed.withColumn("slice", F.explode(F.array(slice_, slice_ + 1)))
+    observed = observed.withColumn("slice", F.explode(F.sequence(slice_of(at), slice_of(at + span))))
     gaps = " OR ".join(f"{name} IS NULL" for name in WEATHER)
-    needy = rows.where(f"Airport_Code IS NOT NULL AND start IS NOT NULL AND ({gaps})").select("row", "Airport_Code", F.col("start").alias("at"))
-
-    # At one moment, observations come before the accidents they may complete.
-    both = observed.unionByName(needy.withColumn("slice", slice_), allowMissingColumns=True)
-    earlier = Window.partitionBy("Airport_Code", "slice").orderBy("at", F.asc_nulls_first("row")).rowsBetween(Window.unboundedPreceding, 0)
-    latest = [F.last(F.when(F.col(name).isNotNull(), F.struct("at", name)), ignorenulls=True).over(earlier).alias(name) for name in WEATHER]
-    found = both.select("row", "at", *latest).where(F.col("row").isNotNull())
-    found = found.select("row", *[F.when(F.col("at") - F.col(f"{name}.at") <= span, F.col(f"{name}.{name}")).alias(f"filled_{name}") for name in WEATHER])
-    return rows.join(found, "row", "left").select("ID", *[F.coalesce(name, f"filled_{name}").alias(name) for name in WEATHER])
+    needy = F.expr(f"Airport_Code IS NOT NULL AND start IS NOT NULL AND ({gaps})")
+    waiting = rows.where(needy).select("Airport_Code", F.col("start").alias("at"), F.struct("ID", *WEATHER).alias("accident"))
+
+    # Ordered by time alone, the window holds the observations of the same moment too.
+    both = observed.unionByName(waiting.withColumn("slice", slice_of(at)), allowMissingColumns=True)
+    earlier = Window.partitionBy("Airport_Code", "slice").orderBy("at")
+    latest = [F.last(name, ignorenulls=True).over(earlier).alias(name) for name in WEATHER]
+    times = [F.last(F.when(F.col(name).isNotNull(), at), ignorenulls=True).over(earlier).alias(f"{name}_at") for name in WEATHER]
+    found = both.select("accident", "at", *latest, *times).where("accident IS NOT NULL")
+    filled = [F.coalesce(f"accident.{name}", F.when(at - F.col(f"{name}_at") <= span, F.col(name))).alias(name) for name in WEATHER]
+    return rows.where(~needy).select("ID", *WEATHER).unionByName(found.select("accident.ID", *filled))
 
 
 def weather_at_accident_time(spark: SparkSession, tables_dir: str) -> DataFrame:
