sliding_window_city_counts: sum changes instead of copying counts into 24 windows

Symptom: 141 MB of shuffles for 10.5 MB of event messages.
Evidence: each hour's count of a city was copied into its 24 windows first and then sent to be added up: 10.4 million rows and 132 MB for 461,457 hourly counts.
Fix: an hour's count is sent as two changes, one where it enters the windows and one where it leaves them. A running sum in order of time gives the counts, and rows for the single windows are made last. Each month is summed by itself, so a busy city is spread over many tasks.
Effect: at 1 GB of input CPU 715 -> 582 s, shuffle 1.58 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 201 -> 104 MB; at 6 GB of input CPU 2313 -> 1777 s, shuffle 6.52 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 69 -> 74 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 725 -> 569 s, shuffle 1.58 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 201 -> 104 MB.

@@ -231,15 +231,25 @@ def sliding_windows_snapshot(
 ) -> DataFrame:
     """Final counts per window of ``hours`` hours sliding by one hour, and City.
 
-    The stream keeps one count per hour and City; each is added to the windows
-    that hold its hour when the counts are read.
+    The stream keeps one count per hour and City. An hour's count enters the
+    windows with the first one that reaches it and leaves them with the hour
+    after. A sum over these changes in order of time gives each window's count,
+    so only the changes are sent between tasks. Each month of window starts is
+    summed by itself, which spreads a busy city over many tasks.
     """
     hourly = hourly_windows_snapshot(spark, feed, checkpoint)
-    spread = hourly.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
-    spread = spread.withColumn("window_start", F.col("window_start") - F.make_dt_interval(hours=F.col("back")))
-    counts = spread.groupBy("window_start", "City").agg(F.sum("Count").alias("Count"))
-    end = F.col("window_start") + F.make_dt_interval(hours=F.lit(hours))
-    return counts.select("window_start", end.alias("window_end"), "City", "Count")
+    start, hour = F.col("window_start"), F.make_dt_interval(hours=F.lit(1))
+    first = start - F.make_dt_interval(hours=F.lit(hours - 1))
+    months = F.sequence(F.trunc(F.to_date(first), "month"), F.trunc(F.to_date(start), "month"), F.make_ym_interval(months=F.lit(1)))
+    parts = hourly.withColumn("month", F.explode(months))
+    enters = F.greatest(first, F.col("month").cast("timestamp_ntz"))
+    leaves = F.least(start + hour, F.add_months("month", 1).cast("timestamp_ntz"))
+    changes = parts.select("City", "month", F.stack(F.lit(2), enters, F.col("Count"), leaves, -F.col("Count")).alias("window_start", "change"))
+    in_order = Window.partitionBy("City", "month").orderBy("window_start")
+    counts = changes.select("City", "window_start", F.sum("change").over(in_order).alias("Count"), F.lead("window_start").over(in_order).alias("changed"))
+    counts = counts.where("Count > 0 AND changed > window_start")
+    counts = counts.withColumn("window_start", F.explode(F.sequence(start, F.col("changed") - hour, hour)))
+    return counts.select("window_start", (start + F.make_dt_interval(hours=F.lit(hours))).alias("window_end"), "City", "Count")
 
 
 def late_tolerant_snapshot(spark: SparkSession, feed: DataFrame, checkpoint: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import tempfile
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -104,6 +105,24 @@ def _write_parts(spark, feed_df, folder, parts):
         spark.createDataFrame(chunk, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
+@pytest.mark.parametrize("hours", [1, 24, 1500])
+def test_sliding_windows_over_gaps_and_month_ends(spark, scratch, hours):
+    # Made-up messages: copies, messages without a city and quiet times, over three months and a change of clocks.
+    draw = random.Random(hours)
+    times = [datetime(2020, 2, 1) + timedelta(minutes=draw.randrange(60 * 24 * 65)) for _ in range(80)] + [datetime(2020, 2, 29, 23), datetime(2020, 3, 1)]
+    events = [(draw.choice(["Alder", "Birch", None]), at) for at in times] * 2
+    rows = [(0, i, at, bytearray(json.dumps({"City": city, "Severity": 2, "Timestamp": str(at)}).encode())) for i, (city, at) in enumerate(events)]
+    tables = tempfile.mkdtemp(prefix="feed-", dir=scratch)
+    _write_parts(spark, spark.createDataFrame(rows, FEED_SCHEMA), os.path.join(tables, "accident_feed.parquet"), 1)
+    want = Counter((at.replace(minute=0) - timedelta(hours=back), city) for city, at in events for back in range(hours))
+    found = live.sliding_windows_snapshot(spark, stream_feed(spark, tables), hours=hours)
+    got = found.collect()
+    assert {(r.window_start, r.City): r.Count for r in got} == want and len(got) == len(want)
+    assert all(r.window_end - r.window_start == timedelta(hours=hours) for r in got)
+    # Counts are not copied into every window before they are sent to other tasks.
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stream_restart_equals_batch(spark, small_dir, scratch):
     feed = spark.read.parquet(f"{small_dir}/accident_feed.parquet")
     ordered = feed.orderBy("broker_time").collect()
