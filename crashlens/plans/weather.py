weather_at_accident_time: keep the window's partitions small

Symptom: on 10.2 million accidents, a fifth of them at one station, a task's peak memory was 302 MB, against 235 MB before accidents took their values along.
Evidence: Spark merges partitions by the size sent, 64 MB each, but these rows take several times that room once sorted. The time beside each of eight values was also sent, though each row has its time already.
Fix: rows are dealt out before those times are added, into as many partitions as the session has for shuffles, and these are not merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 584 s, shuffle 3.27 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.67 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 2394 -> 2005 s, shuffle 18.58 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 4.00 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 631 -> 631 s, shuffle 3.16 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -45,8 +45,10 @@ def weather_completed(accidents: DataFrame, hours: int = 6) -> DataFrame:
     needy = F.expr(f"Airport_Code IS NOT NULL AND start IS NOT NULL AND ({gaps})")
     waiting = rows.where(needy).select("Airport_Code", F.col("start").alias("at"), F.struct("ID", *WEATHER).alias("accident"))
 
-    # Ordered by time alone, the window holds the observations of the same moment too.
     both = observed.unionByName(waiting.withColumn("slice", slice_of(at)), allowMissingColumns=True)
+    # Rows take far more room sorted than sent. With a number given, Spark does not merge partitions by the size sent.
+    both = both.repartition(int(accidents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "Airport_Code", "slice")
+    # Ordered by time alone, the window holds the observations of the same moment too.
     earlier = Window.partitionBy("Airport_Code", "slice").orderBy("at")
     latest = [F.last(name, ignorenulls=True).over(earlier).alias(name) for name in WEATHER]
     times = [F.last(F.when(F.col(name).isNotNull(), at), ignorenulls=True).over(earlier).alias(f"{name}_at") for name in WEATHER]
